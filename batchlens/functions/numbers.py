@@ -46,3 +46,14 @@ def tenths_c_to_f(tenths: Column | str) -> Column:
     last bit for about half of all readings.
     """
     return _col(tenths).cast("double") * F.lit(0.1) * F.lit(1.8) + F.lit(32.0)
+
+
+def epoch_seconds(ts: Column | str, timezone_free: bool = True) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00.
+
+    A timestamp without time zone is read as UTC wall-clock time, so the
+    answer does not depend on the session time zone.
+    """
+    if timezone_free:
+        return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts).cast("timestamp_ntz"))
+    return F.unix_seconds(_col(ts))

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchlens.session import checkpoint_root
+
 # Row-number statistics are one row per (range partition, group); they are
 # broadcast only while they stay below this many rows.
 MAX_BROADCAST_STAT_ROWS = 200_000
@@ -41,16 +43,23 @@ def row_number_by(
     single task.  Here the rows are range-partitioned and sorted instead; each
     partition counts its rows per group, the small table of counts gives every
     partition its starting offset, and a row's number is that offset plus its
-    position inside the partition.  ``group_cols`` + ``order_cols`` must be
-    unique, and the groups few (a handful of output files, say), since the
-    count table has one row per partition and group.
+    position inside the partition.  ``group_cols`` + ``order_cols`` should be
+    unique (rows equal on all of them are interchangeable), and the groups few
+    (a handful of output files, say), since the count table has one row per
+    partition and group.
+
+    Range boundaries are sampled, so two evaluations could cut the data
+    differently; the sorted partitions are therefore checkpointed once and both
+    the counts and the positions are read from that copy.
     """
     keys = [*group_cols, *order_cols]
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
+        .checkpoint(eager=True)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
     )
