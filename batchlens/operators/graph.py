@@ -154,9 +154,10 @@ def breadth_first_search(
 ) -> Search:
     """Directed, unweighted search from ``start`` over ``adjacency`` rows.
 
-    Each round joins the frontier with the edges, keeps the reached nodes not
-    seen before and checkpoints them, so the plan stays one round deep and a
-    lost executor only recomputes the current round.  The edge table is
+    Each round joins the frontier with the edges, marks the reached nodes as
+    seen before or new and checkpoints that table, so the plan stays one round
+    deep and a lost executor only recomputes the current round; the round's
+    counts come from one aggregate over it.  The edge table is
     checkpointed once.  The loop ends after ``max_depth`` rounds, when a round
     reaches nothing new, or (with ``stop_on_hit``) after the first round whose
     followed edges enter ``target``.  A start that heads no line reaches
@@ -178,22 +179,22 @@ def breadth_first_search(
         if frontier_n <= broadcast_frontier_rows:
             side = F.broadcast(side)
         followed = edges.join(side, on="src", how="left_semi")
-        reached = followed.groupBy("dst").agg(F.count(F.lit(1)).alias("mult")).checkpoint(eager=True)
+        reached = followed.groupBy("dst").agg(F.count(F.lit(1)).alias("mult"))
+        seen = _union(parts).select(F.col("node_id").alias("dst"), F.lit(True).alias("_seen"))
+        marked = reached.join(seen, on="dst", how="left").checkpoint(eager=True)
         hit_expr = F.sum(F.when(F.col("dst") == F.lit(target), F.col("mult"))) if target is not None else F.lit(0)
-        total, hits = reached.agg(F.sum("mult"), hit_expr).first()
+        total, hits, fresh = marked.agg(
+            F.sum("mult"), hit_expr, F.count(F.when(F.col("_seen").isNull(), 1))
+        ).first()
         rounds.append(Round(depth, frontier_n, int(total or 0), int(hits or 0)))
         if stop_on_hit and hits:
             break
-        seen = _union(parts)
-        new = (
-            reached.select(F.col("dst").alias("node_id"))
-            .join(seen.select("node_id"), on="node_id", how="left_anti")
-            .withColumn("distance", F.lit(depth).cast("int"))
-            .checkpoint(eager=True)
+        frontier = marked.where(F.col("_seen").isNull()).select(
+            F.col("dst").alias("node_id"), F.lit(depth).cast("int").alias("distance")
         )
-        frontier, frontier_n = new, new.count()
+        frontier_n = int(fresh)
         if frontier_n:
-            parts.append(new)
+            parts.append(frontier)
     return Search(_union(parts), rounds)
 
 

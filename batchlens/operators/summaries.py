@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from batchlens.functions.numbers import exact_decimal, round_half_even_ratio
 from batchlens.operators.names import attach_names
 from batchlens.operators.ranking import top_k
+from batchlens.operators.sketches import approx_top
 
 
 def rating_histogram(ratings: DataFrame, rating: str = "rating") -> DataFrame:
@@ -84,3 +85,12 @@ def top_spenders(totals: DataFrame, k: int = 10, customer: str = "customer_id")
     """``(rank, customer_id, total)`` of the k largest totals, ties by id."""
     ranked = top_k(totals.where(F.col("total").isNotNull()), [F.desc("total"), F.asc(customer)], k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), customer, "total").orderBy("rank")
+
+
+def approx_most_rated_items(ratings: DataFrame, k: int = 10, eps: float = 0.001, item: str = "item_id") -> DataFrame:
+    """``(rank, item_id, n)``: about the k most rated items from one fixed-memory pass.
+
+    Each estimate is within ``eps`` of the row count; see
+    :func:`batchlens.operators.sketches.approx_top`.
+    """
+    return approx_top(ratings.select(item), item, k, eps).select("rank", item, "n").orderBy("rank")

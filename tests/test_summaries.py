@@ -62,3 +62,19 @@ def test_popularity_fails_on_item_missing_from_catalogue(spark):
     catalogue = spark.createDataFrame([Row(item_id=1, title="Only one")])
     with pytest.raises(Exception, match="no name for item 2"):
         S.item_popularity(ratings, catalogue).collect()
+
+
+def test_approx_most_rated_items_within_error_bound(spark, sf001):
+    from tests.conftest import duck
+
+    eps, k = 0.001, 10
+    exact = dict(duck(sf001).execute("SELECT item_id, count(*) FROM ratings_log GROUP BY item_id").fetchall())
+    total = sum(exact.values())
+    kth = sorted(exact.values(), reverse=True)[k - 1]
+    got = P.approx_most_rated_items(spark, sf001, k, eps).collect()
+    assert [r.rank for r in got] == list(range(1, len(got) + 1)) and len(got) <= k
+    for r in got:
+        assert abs(r.n - exact[r.item_id]) <= eps * total
+        assert exact[r.item_id] >= kth - 2 * eps * total
+    returned = {r.item_id for r in got}
+    assert all(i in returned for i, c in exact.items() if c > kth + 2 * eps * total)
