@@ -60,19 +60,19 @@ def row_number_by(
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
         .checkpoint(eager=True)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .withColumn("_rn_part", F.spark_partition_id())
+        .withColumn("_rn_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
     )
-    stats = ranged.groupBy("_part", *group_cols).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first")
+    stats = ranged.groupBy("_rn_part", *group_cols).agg(
+        F.count(F.lit(1)).alias("_rn_cnt"), F.min("_rn_pos").alias("_rn_first")
     )
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    before = Window.partitionBy(*group_cols).orderBy("_rn_part").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_rn_offset", F.coalesce(F.sum("_rn_cnt").over(before), F.lit(0))).drop("_rn_cnt")
     stats = stats.hint("broadcast") if _few_rows(stats, MAX_BROADCAST_STAT_ROWS) else stats
-    numbered = ranged.join(stats, on=["_part", *group_cols]).withColumn(
-        name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1
+    numbered = ranged.join(stats, on=["_rn_part", *group_cols]).withColumn(
+        name, F.col("_rn_offset") + F.col("_rn_pos") - F.col("_rn_first") + 1
     )
-    return numbered.drop("_part", "_pos", "_first", "_offset")
+    return numbered.drop("_rn_part", "_rn_pos", "_rn_first", "_rn_offset")
 
 
 def _few_rows(df: DataFrame, limit: int) -> bool:
