@@ -44,7 +44,8 @@ def parse_adjacency(lines: DataFrame, line: str = "line", line_no: str = "line_n
     good = parsed.where(ok).select(
         line_no,
         F.get("_ids", 0).alias("node_id"),
-        F.slice("_ids", F.lit(2), F.size("_ids") - 1).alias("neighbors"),
+        # safe on empty arrays too: Catalyst may evaluate this below the blank-line filter
+        F.slice("_ids", F.lit(2), F.greatest(F.size("_ids") - 1, F.lit(0))).alias("neighbors"),
     )
     bad = parsed.where(~ok).select(line_no, line)
     return Parsed(good, bad)

@@ -45,6 +45,12 @@ def test_parsing_ignores_separators_and_quarantines_bad_lines(spark):
     assert [tuple(r) for r in parsed.quarantine.collect()] == [(4, "4 x 5")]
 
 
+def test_edges_skip_blank_lines(spark):
+    rows = [(1, "1 2 2"), (2, ""), (3, "  \t "), (4, "3")]
+    edges = G.to_edges(G.parse_adjacency(spark.createDataFrame(rows, "line_no long, line string")).good)
+    assert sorted(tuple(r) for r in edges.collect()) == [(1, 2), (1, 2)]
+
+
 def test_degrees_keep_zero_and_skip_neighbour_only_nodes(small_graph):
     degrees = dict(G.node_degrees(small_graph).collect())
     assert degrees == {1: 2, 2: 1, 3: 1, 4: 1, 5: 3, 8: 0, 9: 0}
