@@ -36,3 +36,14 @@ class UpsertTable:
         values = [c for c in changes.columns if c not in self.keys and c != "_batch"]
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+    def compact(self, spark: SparkSession, path: str) -> "UpsertTable":
+        """Writes the current content as one batch of a new table at ``path`` and returns it.
+
+        The change log grows with every micro-batch; a compacted copy holds one
+        row per key.  Point the stream's upserts at the new table afterwards.
+        """
+        fresh = UpsertTable(path, self.keys)
+        latest = spark.read.parquet(self.path).agg(F.max("_batch")).first()[0]
+        fresh.write_batch(self.current(spark), int(latest if latest is not None else 0))
+        return fresh

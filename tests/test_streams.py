@@ -69,3 +69,12 @@ def test_stream_jobs_equal_batch_jobs(spark, sf0001):
     from batchlens.plans import summaries
 
     _same(streams.customer_totals_stream(spark, sf0001), summaries.customer_totals(spark, sf0001))
+
+
+def test_compacted_table_keeps_current_rows(spark, tmp_path):
+    table = UpsertTable(str(tmp_path / "t"), ("k",))
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), 0)
+    table.write_batch(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
+    fresh = table.compact(spark, str(tmp_path / "t2"))
+    fresh.write_batch(spark.createDataFrame([("b", 9)], "k string, n long"), 2)
+    assert sorted(tuple(r) for r in fresh.current(spark).collect()) == [("a", 5), ("b", 9)]

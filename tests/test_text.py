@@ -62,3 +62,25 @@ def test_latin1_catalogue_round_trip(spark, tmp_path):
 def test_malformed_catalogue_line_fails(spark, tmp_path):
     with pytest.raises(Exception, match="malformed catalogue line"):
         TX.parse_item_names(_lines(spark, tmp_path, ["x|Title"], "cat"), "|").collect()
+
+
+def test_latin1_name_file_and_adjacency_file(spark, tmp_path):
+    # made-up name lines for the test
+    _lines(spark, tmp_path, ['1 "ÉCLAIR"', '2 "BJØRN/X" ', '1 "LATER"', "bad"], "names", encoding="ISO-8859-1")
+    loaded = TX.read_node_names(spark, str(tmp_path / "names"))
+    ordered = [(r.node_id, r.name) for r in loaded.good.orderBy("line_no").collect()]
+    assert ordered == [(1, "ÉCLAIR"), (2, "BJØRN/X"), (1, "LATER")]
+    assert [r.line for r in loaded.quarantine.collect()] == ["bad"]
+    _lines(spark, tmp_path, ["1 2 3 ", "", "4 x"], "links")
+    adjacency = TX.read_adjacency(spark, str(tmp_path / "links"))
+    assert [(r.node_id, r.neighbors) for r in adjacency.good.collect()] == [(1, [2, 3])]
+    assert adjacency.quarantine.count() == 1
+
+
+def test_line_numbers_follow_file_names_then_lines(spark, tmp_path):
+    folder = tmp_path / "many"
+    folder.mkdir()
+    (folder / "b.txt").write_text("b1\nb2\n")
+    (folder / "a.txt").write_text("a1\n" + "a\n" * 5000 + "a-last\n")
+    lines = [r.line for r in TX.numbered_lines(spark, str(folder)).orderBy("line_no").collect()]
+    assert lines[0] == "a1" and lines[-3:] == ["a-last", "b1", "b2"]
