@@ -21,6 +21,9 @@ from batchlens.session import checkpoint_root
 # edges, so the edge table is never shuffled for it.  The count is measured
 # each round before the join.
 BROADCAST_FRONTIER_ROWS = 2_000_000
+# Beyond that, sources with more edges than this are split over several join
+# keys, so a hub's edges do not all meet in one task.
+HUB_EDGES = 100_000
 
 
 @dataclass
@@ -152,6 +155,7 @@ def breadth_first_search(
     target: int | None = None,
     stop_on_hit: bool = False,
     broadcast_frontier_rows: int = BROADCAST_FRONTIER_ROWS,
+    hub_edges: int = HUB_EDGES,
 ) -> Search:
     """Directed, unweighted search from ``start`` over ``adjacency`` rows.
 
@@ -170,16 +174,20 @@ def breadth_first_search(
     if adjacency.where(F.col("node_id") == F.lit(start).cast("long")).limit(1).count() == 0:
         return Search(spark.createDataFrame([], DISTANCE_SCHEMA), [], seeded=False)
     edges = to_edges(adjacency).checkpoint(eager=True)
+    hubs = None
     parts = [seed]
     frontier, frontier_n = seed, 1
     rounds: list[Round] = []
     for depth in range(1, max_depth + 1):
         if frontier_n == 0:
             break
-        side = frontier.select(F.col("node_id").alias("src"))
         if frontier_n <= broadcast_frontier_rows:
-            side = F.broadcast(side)
-        followed = edges.join(side, on="src", how="left_semi")
+            side = F.broadcast(frontier.select(F.col("node_id").alias("src")))
+            followed = edges.join(side, on="src", how="left_semi")
+        else:
+            if hubs is None:
+                hubs = _hubs(edges, hub_edges)
+            followed = _salted_follow(edges, frontier, hubs)
         reached = followed.groupBy("dst").agg(F.count(F.lit(1)).alias("mult"))
         seen = _union(parts).select(F.col("node_id").alias("dst"), F.lit(True).alias("_seen"))
         marked = reached.join(seen, on="dst", how="left").checkpoint(eager=True)
@@ -199,6 +207,28 @@ def breadth_first_search(
     return Search(_union(parts), rounds)
 
 
+def _hubs(edges: DataFrame, hub_edges: int) -> DataFrame:
+    """``(src, _nb)``: sources with more than ``hub_edges`` edges and their number of salts.
+
+    At most ``edges / hub_edges`` sources qualify, which bounds the broadcast.
+    """
+    total = edges.count()
+    threshold = max(hub_edges, total // 100_000 + 1)
+    counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_e")).where(F.col("_e") > threshold)
+    return F.broadcast(counts.select("src", F.ceil(F.col("_e") / threshold).alias("_nb")))
+
+
+def _salted_follow(edges: DataFrame, frontier: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Edges leaving the frontier, joined on ``(src, salt)``: a hub's edges spread over its salts."""
+    salted = edges.join(hubs, on="src", how="left").withColumn(
+        "_salt", F.pmod(F.xxhash64("dst"), F.coalesce("_nb", F.lit(1)))
+    )
+    side = frontier.select(F.col("node_id").alias("src")).join(hubs, on="src", how="left").select(
+        "src", F.explode(F.sequence(F.lit(0), F.coalesce("_nb", F.lit(1)) - 1)).alias("_salt")
+    )
+    return salted.join(side, on=["src", "_salt"], how="left_semi").select("src", "dst")
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -94,9 +94,14 @@ def rating_line(user: str = "user_id", item: str = "item_id", rating: str = "rat
                        epoch_seconds(at).cast("string"))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """``(file, line_no, line)``: lines of each file sorted by user, item (numerically), then bytes."""
-    numbered = row_number_by(lines, ["user_id", "item_id", "line"], group_cols=["file"], name="line_no")
+def number_lines(lines: DataFrame, tiebreak: str = "rating_seq") -> DataFrame:
+    """``(file, line_no, line)``: lines of each file sorted by user, item (numerically), then bytes.
+
+    Equal lines are interchangeable; the unique ``tiebreak`` only lets range
+    partitioning spread a large group of copies over several tasks.
+    """
+    order = ["user_id", "item_id", "line", tiebreak]
+    numbered = row_number_by(lines, order, group_cols=["file"], name="line_no")
     return numbered.select("file", "line_no", "line")
 
 
@@ -110,15 +115,15 @@ def split_file_lines(ratings: DataFrame, k: int = 5, order_by: str = "rating_seq
     side = F.when(F.col("split") == "test", F.lit("test")).otherwise(F.lit("base"))
     folds = kfold_split(assign_folds(ratings, order_by, k), k)
     parts = [folds.select(F.concat(F.lit("u"), F.col("fold").cast("string"), F.lit("."), side).alias("file"),
-                          "user_id", "item_id", line.alias("line"))]
+                          "user_id", "item_id", line.alias("line"), order_by)]
     for name, (start, stop) in {"ua": (1, 10), "ub": (11, 20)}.items():
         held = holdout_split(ratings, "user_id", order_by, start, stop)
         parts.append(held.select(F.concat(F.lit(f"{name}."), side).alias("file"), "user_id", "item_id",
-                                 line.alias("line")))
+                                 line.alias("line"), order_by))
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)
-    return number_lines(lines)
+    return number_lines(lines, order_by)
 
 
 def write_split_files(numbered: DataFrame, folder: str) -> None:

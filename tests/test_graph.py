@@ -95,7 +95,17 @@ def test_depth_limit_on_a_chain(spark):
 def test_frontier_join_without_broadcast_gives_same_distances(small_graph):
     a = G.breadth_first_search(small_graph, 1).distances
     b = G.breadth_first_search(small_graph, 1, broadcast_frontier_rows=0).distances
-    assert sorted(a.collect()) == sorted(b.collect())
+    c = G.breadth_first_search(small_graph, 1, broadcast_frontier_rows=0, hub_edges=1).distances
+    assert sorted(a.collect()) == sorted(b.collect()) == sorted(c.collect())
+
+
+def test_salted_hub_search_equals_broadcast_search(spark, sf001):
+    adjacency = P._adjacency(spark, sf001)
+    start, target = P.search_ends(adjacency)
+    plain = G.breadth_first_search(adjacency, start, target=target)
+    salted = G.breadth_first_search(adjacency, start, target=target, broadcast_frontier_rows=0, hub_edges=5)
+    assert sorted(plain.distances.collect()) == sorted(salted.distances.collect())
+    assert plain.rounds == salted.rounds
 
 
 def test_strict_names_fail_on_missing_node(spark, small_graph):
