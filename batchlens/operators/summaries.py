@@ -94,3 +94,29 @@ def approx_most_rated_items(ratings: DataFrame, k: int = 10, eps: float = 0.001,
     :func:`batchlens.operators.sketches.approx_top`.
     """
     return approx_top(ratings.select(item), item, k, eps).select("rank", item, "n").orderBy("rank")
+
+
+def mean_rating_by_item(
+    ratings: DataFrame, catalogue: DataFrame, item: str = "item_id", rating: str = "rating", title: str = "title"
+) -> DataFrame:
+    """``(item_id, title, n, mean_rating)``: rating rows and their mean per item, most rated first.
+
+    Titles are looked up strictly, as for item popularity.
+    """
+    stats = ratings.groupBy(item).agg(F.count(F.lit(1)).alias("n"), F.avg(rating).alias("mean_rating"))
+    named = attach_names(stats, catalogue.select(item, title), item, title, strict=True, what="item")
+    return named.select(item, title, "n", "mean_rating").orderBy(F.desc("n"), item)
+
+
+def user_activity(ratings: DataFrame, user: str = "user_id", at: str = "rated_at") -> DataFrame:
+    """``(user_id, n, n_items, first_rated_at, last_rated_at)``: how much and when each user rated.
+
+    ``n`` counts rows, repeats included, which is what the per-user holdouts
+    number; ``n_items`` counts distinct items.
+    """
+    return ratings.groupBy(user).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("item_id").alias("n_items"),
+        F.min(at).alias("first_rated_at"),
+        F.max(at).alias("last_rated_at"),
+    )

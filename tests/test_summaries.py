@@ -15,6 +15,8 @@ JOBS = [
     "top_ages_ranks_2_to_10",
     "customer_totals",
     "top_spenders",
+    "mean_rating_by_item",
+    "user_activity",
 ]
 
 
