@@ -30,7 +30,7 @@ def mean_friends_report(means: DataFrame) -> DataFrame:
 def customer_totals_report(totals: DataFrame) -> DataFrame:
     """``customer 07: 123.40``, smallest total first, totals to two decimals."""
     line = F.format_string("customer %s: %s", F.col("customer_id"),
-                           F.coalesce(F.format_string("%.2f", F.col("total")), F.lit("no amount")))
+                           F.when(F.col("total").isNull(), F.lit("no amount")).otherwise(F.format_string("%.2f", F.col("total"))))
     return _lines(totals, line, "total", "customer_id")
 
 
