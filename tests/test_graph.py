@@ -22,7 +22,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_duckdb_query(spark, sf001, name):
     expected = assert_matches_sql(getattr(P, name)(spark, sf001), getattr(P, name.upper() + "_SQL"), sf001)
     assert expected
 

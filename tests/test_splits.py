@@ -13,12 +13,12 @@ JOBS = ["holdout_first_ten", "holdout_next_ten", "holdout_capped", "assign_folds
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_duckdb_query(spark, sf001, name):
     expected = assert_matches_sql(getattr(P, name)(spark, sf001), getattr(P, name.upper() + "_SQL"), sf001)
     assert expected
 
 
-def test_export_matches_reference_sql_and_writes_fourteen_files(spark, sf0001, tmp_path):
+def test_export_matches_duckdb_query_and_writes_fourteen_files(spark, sf0001, tmp_path):
     out = str(tmp_path / "splits")
     lines = P.export_split_files(spark, sf0001, out)
     assert_matches_sql(lines, P.EXPORT_SPLIT_FILES_SQL, sf0001)

@@ -21,7 +21,7 @@ JOBS = [
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_duckdb_query(spark, sf001, name):
     df = getattr(P, name)(spark, sf001)
     expected = assert_matches_sql(df, getattr(P, name.upper() + "_SQL"), sf001)
     assert expected
