@@ -13,24 +13,36 @@ def _ratings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ratings_log")
 
 
-def holdout_first_ten(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's first ten ratings in file order are test, the rest train."""
-    return X.holdout_split(_ratings(spark, folder), start=1, stop=10)
+def write_holdout(split: DataFrame, folder: str) -> DataFrame:
+    """Writes the test and train sides as separate outputs (``split=test``, ``split=train``) and reads them back."""
+    split.write.mode("overwrite").partitionBy("split").parquet(folder)
+    return split.sparkSession.read.parquet(folder).select(*split.columns)
 
 
-def holdout_next_ten(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's eleventh to twentieth ratings are test, the rest train."""
-    return X.holdout_split(_ratings(spark, folder), start=11, stop=20)
+def write_kfold(sets: DataFrame, folder: str) -> DataFrame:
+    """Writes each fold's base and test side (``fold=f/split=train|test``) and reads them back."""
+    sets.write.mode("overwrite").partitionBy("fold", "split").parquet(folder)
+    return sets.sparkSession.read.parquet(folder).select(*sets.columns)
 
 
-def holdout_capped(spark: SparkSession, folder: str, max_test: int = 1000) -> DataFrame:
-    """First-ten holdout with at most ``max_test`` test rows, taken in file order."""
-    return X.holdout_split(_ratings(spark, folder), start=1, stop=10, max_test=max_test)
+def _holdout(spark: SparkSession, folder: str, start: int, stop: int, max_test: int, out: str | None, name: str):
+    split = X.holdout_split(_ratings(spark, folder), start=start, stop=stop, max_test=max_test)
+    return write_holdout(split, out or scratch_path(spark, name))
 
 
-def write_holdout(split: DataFrame, folder: str) -> None:
-    """Writes the test and train sides as separate outputs ``split=test`` and ``split=train``."""
-    split.write.mode("overwrite").partitionBy("split").parquet(folder)
+def holdout_first_ten(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each user's first ten ratings in file order are test, the rest train; both sides written to ``out``."""
+    return _holdout(spark, folder, 1, 10, 0, out, "holdout-first-ten")
+
+
+def holdout_next_ten(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each user's eleventh to twentieth ratings are test, the rest train; both sides written to ``out``."""
+    return _holdout(spark, folder, 11, 20, 0, out, "holdout-next-ten")
+
+
+def holdout_capped(spark: SparkSession, folder: str, max_test: int = 1000, out: str | None = None) -> DataFrame:
+    """First-ten holdout with at most ``max_test`` test rows, taken in file order; both sides written to ``out``."""
+    return _holdout(spark, folder, 1, 10, max_test, out, "holdout-capped")
 
 
 def assign_folds(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -38,9 +50,10 @@ def assign_folds(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return X.assign_folds(_ratings(spark, folder), "rating_seq", k)
 
 
-def kfold_split(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """k cross-validation sets: each fold tests its own block and trains on the others."""
-    return X.kfold_split(X.assign_folds(_ratings(spark, folder), "rating_seq", k), k)
+def kfold_split(spark: SparkSession, folder: str, k: int = 5, out: str | None = None) -> DataFrame:
+    """k cross-validation sets: each fold tests its own block and trains on the others; written to ``out``."""
+    sets = X.kfold_split(X.assign_folds(_ratings(spark, folder), "rating_seq", k), k)
+    return write_kfold(sets, out or scratch_path(spark, "kfold"))
 
 
 def export_split_files(spark: SparkSession, folder: str, out: str | None = None, k: int = 5) -> DataFrame:

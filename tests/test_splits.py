@@ -79,3 +79,14 @@ def test_holdouts_are_disjoint_and_cover_input(spark, sf001):
 def test_per_user_rank_is_limited_before_the_shuffle(spark, sf001):
     plan = X.holdout_candidates(P._ratings(spark, sf001), "user_id", "rating_seq")._jdf.queryExecution().executedPlan()
     assert "WindowGroupLimit" in plan.toString()
+
+
+def test_sides_are_written_as_separate_outputs(spark, sf0001, tmp_path):
+    out = str(tmp_path / "ua")
+    labelled = P.holdout_first_ten(spark, sf0001, out=out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("split=")) == ["split=test", "split=train"]
+    test_side = spark.read.parquet(os.path.join(out, "split=test"))
+    assert test_side.count() == labelled.where("split = 'test'").count()
+    folds = str(tmp_path / "folds")
+    P.kfold_split(spark, sf0001, out=folds)
+    assert sorted(d for d in os.listdir(folds) if d.startswith("fold=")) == [f"fold={i}" for i in range(1, 6)]
