@@ -86,8 +86,10 @@ def node_name_lookup(spark: SparkSession, folder: str, node_id: int | None = Non
 def search_ends(adjacency: DataFrame) -> tuple[int, int]:
     """Default ``(start, target)``: the most and the least connected node."""
     degrees = G.node_degrees(adjacency)
-    start = degrees.orderBy(F.desc("degree"), "node_id").first()["node_id"]
-    target = degrees.orderBy("degree", "node_id").first()["node_id"]
+    start, target = degrees.agg(
+        F.max_by("node_id", F.struct(F.col("degree"), -F.col("node_id"))),
+        F.min_by("node_id", F.struct("degree", "node_id")),
+    ).first()
     return int(start), int(target)
 
 
