@@ -169,3 +169,28 @@ def read_node_names(spark: SparkSession, path: str, encoding: str = "ISO-8859-1"
     """``ID "NAME"`` lines from text files as ``(line_no, node_id, name)``, decoded from ``encoding``."""
     parsed = parse_node_names(numbered_lines(spark, path, encoding))
     return Loaded(parsed.good, parsed.quarantine)
+
+
+def read_ratings(spark: SparkSession, path: str, layout: str = "tab") -> DataFrame:
+    """Rating files as ``(user_id, item_id, rating, rated_at)``; fails on a malformed line."""
+    return parse_ratings(read_lines(spark, path), layout)
+
+
+def read_people(spark: SparkSession, path: str) -> Loaded:
+    """Comma-separated, possibly CRLF-terminated people files, with quarantine."""
+    return parse_people(read_lines(spark, path))
+
+
+def read_observations(spark: SparkSession, path: str) -> Loaded:
+    """Comma-separated weather records as ``(station_id, measure, tenths_c)``, with quarantine."""
+    return parse_observations(read_lines(spark, path))
+
+
+def read_purchases(spark: SparkSession, path: str) -> Loaded:
+    """Comma-separated order lines as ``(customer_id, amount)``, with quarantine."""
+    return parse_purchases(read_lines(spark, path))
+
+
+def read_item_names(spark: SparkSession, path: str, sep: str = "|", encoding: str = "ISO-8859-1") -> DataFrame:
+    """Catalogue files as ``(item_id, title)``, decoded from ``encoding``; fails on a malformed line."""
+    return parse_item_names(read_lines(spark, path, encoding), sep)

@@ -84,3 +84,16 @@ def test_line_numbers_follow_file_names_then_lines(spark, tmp_path):
     (folder / "a.txt").write_text("a1\n" + "a\n" * 5000 + "a-last\n")
     lines = [r.line for r in TX.numbered_lines(spark, str(folder)).orderBy("line_no").collect()]
     assert lines[0] == "a1" and lines[-3:] == ["a-last", "b1", "b2"]
+
+
+def test_one_call_readers(spark, tmp_path):
+    _lines(spark, tmp_path, ["5\t6\t2.5\t60"], "r")
+    assert [(r.user_id, r.rating) for r in TX.read_ratings(spark, str(tmp_path / "r")).collect()] == [(5, 2.5)]
+    _lines(spark, tmp_path, ["3|Été (2001)|x|y"], "c", encoding="ISO-8859-1")
+    assert [tuple(r) for r in TX.read_item_names(spark, str(tmp_path / "c")).collect()] == [(3, "Été (2001)")]
+    _lines(spark, tmp_path, ["9,Al,30,4\r"], "p")
+    assert TX.read_people(spark, str(tmp_path / "p")).good.first().name == "Al"
+    _lines(spark, tmp_path, ["S,20200101,TMAX,7"], "o")
+    assert TX.read_observations(spark, str(tmp_path / "o")).good.first().tenths_c == 7.0
+    _lines(spark, tmp_path, ["01,2,3.5"], "b")
+    assert TX.read_purchases(spark, str(tmp_path / "b")).good.first().customer_id == "01"
