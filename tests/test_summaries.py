@@ -80,3 +80,14 @@ def test_approx_most_rated_items_within_error_bound(spark, sf001):
         assert exact[r.item_id] >= kth - 2 * eps * total
     returned = {r.item_id for r in got}
     assert all(i in returned for i, c in exact.items() if c > kth + 2 * eps * total)
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
+    from batchlens.__main__ import jobs, main
+
+    assert {"rating_histogram", "bfs_distances", "similar_items", "holdout_capped"} <= set(jobs())
+    out = str(tmp_path / "hist")
+    main(["rating_histogram", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() == P.rating_histogram(spark, sf0001).count()
+    main(["most_rated_items", sf0001, "--param", "k=3", "--show", "3"])
+    assert "rank" in capsys.readouterr().out
