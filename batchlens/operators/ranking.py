@@ -68,7 +68,9 @@ def row_number_by(
     )
     before = Window.partitionBy(*group_cols).orderBy("_rn_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_rn_offset", F.coalesce(F.sum("_rn_cnt").over(before), F.lit(0))).drop("_rn_cnt")
-    stats = stats.hint("broadcast") if _few_rows(stats, MAX_BROADCAST_STAT_ROWS) else stats
+    # without groups there is one row per partition; with groups the size is measured
+    if not group_cols or _few_rows(stats, MAX_BROADCAST_STAT_ROWS):
+        stats = stats.hint("broadcast")
     numbered = ranged.join(stats, on=["_rn_part", *group_cols]).withColumn(
         name, F.col("_rn_offset") + F.col("_rn_pos") - F.col("_rn_first") + 1
     )
