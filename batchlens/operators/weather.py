@@ -67,8 +67,3 @@ def station_year_extremes(obs: DataFrame) -> DataFrame:
     """``(station_id, year, min_temp_f, max_temp_f)`` per calendar year of the reading."""
     return _extremes(obs, ["station_id", F.year("obs_date").alias("year")])
 
-
-def format_extremes_report(df: DataFrame, value_col: str, label: str) -> DataFrame:
-    """One text line per station with its value to two decimals, e.g. ``S1\t23.00F``."""
-    line = F.format_string(f"%s\t%.2fF {label}", F.col("station_id"), F.col(value_col))
-    return df.select(line.alias("value"))

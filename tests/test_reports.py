@@ -37,3 +37,11 @@ def test_written_report_keeps_its_order(spark, tmp_path):
     parts = sorted((tmp_path / "r").glob("part-*"))
     written = [line for p in parts for line in p.read_text().splitlines()]
     assert written == lines(report)
+
+
+def test_similar_items_report_lists_best_first(spark):
+    rows = spark.createDataFrame([(2, "Two", 0.98, 60), (3, "Three", 0.99, 55)],
+                                 "item_id long, title string, score double, support long")
+    got = lines(R.similar_items_report("One (1990)", rows))
+    assert got[0] == "Top similar items for One (1990)"
+    assert got[1].startswith("item: Three\tscore: 0.99") and got[2].endswith("strength: 60")
