@@ -22,7 +22,14 @@ from batchlens.operators.weather import is_reading
 from batchlens.streaming.upsert import UpsertTable
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int = 1) -> DataFrame:
+# Files per micro-batch: large enough that a table of many files streams in
+# reasonably few batches, small enough that one batch fits a cluster's memory.
+FILES_PER_BATCH = 1000
+
+
+def file_stream(
+    spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files in ``folder`` (those matching ``pattern``, if given) as a stream.
 
     Each micro-batch takes up to ``files_per_batch`` new files; files that land
