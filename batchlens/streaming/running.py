@@ -5,7 +5,9 @@ emits only the keys whose value changed, and those rows are upserted into an
 :class:`~batchlens.streaming.upsert.UpsertTable`.  The checkpoint folder holds
 the source progress and the aggregation state, so a stopped job resumes where
 it left off and no input row is lost or counted twice.  There is no watermark:
-rows that arrive late still count, and the state holds one row per key.
+rows that arrive late still count, and the state holds one row per key.  For
+millions of keys, run the session with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps state on disk.
 """
 
 from __future__ import annotations
