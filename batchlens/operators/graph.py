@@ -181,16 +181,10 @@ def breadth_first_search(
     for depth in range(1, max_depth + 1):
         if frontier_n == 0:
             break
-        if frontier_n <= broadcast_frontier_rows:
-            side = F.broadcast(frontier.select(F.col("node_id").alias("src")))
-            followed = edges.join(side, on="src", how="left_semi")
-        else:
-            if hubs is None:
-                hubs = _hubs(edges, hub_edges)
-            followed = _salted_follow(edges, frontier, hubs)
-        reached = followed.groupBy("dst").agg(F.count(F.lit(1)).alias("mult"))
-        seen = _union(parts).select(F.col("node_id").alias("dst"), F.lit(True).alias("_seen"))
-        marked = reached.join(seen, on="dst", how="left").checkpoint(eager=True)
+        if frontier_n > broadcast_frontier_rows and hubs is None:
+            hubs = _hubs(edges, hub_edges)
+        reached = expand_frontier(frontier, edges, broadcast=frontier_n <= broadcast_frontier_rows, hubs=hubs)
+        marked = merge_visited(reached, _union(parts)).checkpoint(eager=True)
         hit_expr = F.sum(F.when(F.col("dst") == F.lit(target), F.col("mult"))) if target is not None else F.lit(0)
         total, hits, fresh = marked.agg(
             F.sum("mult"), hit_expr, F.count(F.when(F.col("_seen").isNull(), 1))
@@ -207,6 +201,33 @@ def breadth_first_search(
     return Search(_union(parts), rounds)
 
 
+def expand_frontier(frontier: DataFrame, edges: DataFrame, broadcast: bool = True,
+                    hubs: DataFrame | None = None) -> DataFrame:
+    """``(dst, mult)``: nodes one edge away from the frontier, with the number of edges reaching each.
+
+    A small frontier is broadcast to the tasks scanning the edges; a large one
+    is joined by shuffle, with hub sources salted when ``hubs`` is given.
+    """
+    if broadcast:
+        side = F.broadcast(frontier.select(F.col("node_id").alias("src")))
+        followed = edges.join(side, on="src", how="left_semi")
+    elif hubs is not None:
+        followed = _salted_follow(edges, frontier, hubs)
+    else:
+        followed = edges.join(frontier.select(F.col("node_id").alias("src")), on="src", how="left_semi")
+    return followed.groupBy("dst").agg(F.count(F.lit(1)).alias("mult"))
+
+
+def merge_visited(reached: DataFrame, visited: DataFrame) -> DataFrame:
+    """``(dst, mult, _seen)``: reached nodes marked as visited before (``_seen``) or new (null).
+
+    The new ones become the next frontier at the next distance; a node once
+    visited is never reopened, so its first, smallest distance stands.
+    """
+    seen = visited.select(F.col("node_id").alias("dst"), F.lit(True).alias("_seen"))
+    return reached.join(seen, on="dst", how="left")
+
+
 def _hubs(edges: DataFrame, hub_edges: int) -> DataFrame:
     """``(src, _nb)``: sources with more than ``hub_edges`` edges and their number of salts.
 

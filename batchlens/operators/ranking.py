@@ -15,6 +15,16 @@ from batchlens.session import checkpoint_root
 MAX_BROADCAST_STAT_ROWS = 200_000
 
 
+def order_by_key(df: DataFrame, key: str) -> DataFrame:
+    """A summary listed by ascending key."""
+    return df.orderBy(key)
+
+
+def order_by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:
+    """A summary listed by ascending measure, the largest last; ties by ascending key."""
+    return df.orderBy(measure, key)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, offset: int = 0, rank_col: str = "rank") -> DataFrame:
     """Ranks ``offset + 1 .. offset + k`` of ``df`` under ``order``, numbered from 1.
 

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.numbers import exact_decimal, round_half_even_ratio
 from batchlens.operators.names import attach_names
-from batchlens.operators.ranking import top_k
+from batchlens.operators.ranking import order_by_key, order_by_measure, top_k
 from batchlens.operators.sketches import approx_top
 
 
 def rating_histogram(ratings: DataFrame, rating: str = "rating") -> DataFrame:
     """``(rating, n)``: rows per rating value, by ascending value."""
-    return ratings.groupBy(rating).agg(F.count(F.lit(1)).alias("n")).orderBy(rating)
+    return order_by_key(ratings.groupBy(rating).agg(F.count(F.lit(1)).alias("n")), rating)
 
 
 def item_rating_histogram(ratings: DataFrame, item: str = "item_id", rating: str = "rating") -> DataFrame:
@@ -35,7 +35,7 @@ def item_popularity(ratings: DataFrame, catalogue: DataFrame, item: str = "item_
     """``(item_id, title, n)``, least rated first; fails on an item missing from the catalogue."""
     counts = item_counts(ratings, item)
     named = attach_names(counts, catalogue.select(item, title), item, title, strict=True, what="item")
-    return named.select(item, title, "n").orderBy("n", item)
+    return order_by_measure(named.select(item, title, "n"), "n", item)
 
 
 def most_rated_items(
@@ -56,7 +56,7 @@ def mean_friends_by_age(people: DataFrame, age: str = "age", friends: str = "n_f
     sums = people.where(F.col(age).isNotNull()).groupBy(age).agg(
         F.sum(friends).alias("_sum"), F.count(friends).alias("_cnt")
     )
-    return sums.select(age, round_half_even_ratio("_sum", "_cnt").alias("avg_friends")).orderBy(age)
+    return order_by_key(sums.select(age, round_half_even_ratio("_sum", "_cnt").alias("avg_friends")), age)
 
 
 def top_ages(means: DataFrame, k: int = 10, offset: int = 0, age: str = "age") -> DataFrame:
@@ -78,7 +78,7 @@ def customer_totals(purchases: DataFrame, customer: str = "customer_id", amount:
     """
     sums = purchases.groupBy(customer).agg(F.sum(exact_decimal(amount)).alias("_sum"))
     totals = sums.select(customer, F.bround("_sum", 2).cast("double").alias("total"))
-    return totals.orderBy("total", customer)
+    return order_by_measure(totals, "total", customer)
 
 
 def top_spenders(totals: DataFrame, k: int = 10, customer: str = "customer_id") -> DataFrame:

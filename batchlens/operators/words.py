@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import has_ascii, word_tokens
-from batchlens.operators.ranking import top_k
+from batchlens.operators.ranking import order_by_measure, top_k
 from batchlens.operators.sketches import approx_top
 
 
@@ -29,7 +29,7 @@ def words(lines: DataFrame, text: str = "text") -> DataFrame:
 def word_counts(lines: DataFrame, text: str = "text") -> DataFrame:
     """``(word, n)`` over all lines, least frequent first; the empty token is a word."""
     counts = words(lines, text).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy("n", "word")
+    return order_by_measure(counts, "n", "word")
 
 
 def word_counts_by_key(lines: DataFrame, key: str = "book_id", text: str = "text") -> DataFrame:
