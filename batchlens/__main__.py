@@ -47,7 +47,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(available)))
+        for name in sorted(available):
+            print(f"{name}: {(available[name].__doc__ or '').strip().splitlines()[0]}")
         return
     params = {k: _value(v) for k, v in (p.split("=", 1) for p in args.param)}
     spark = local_session()
