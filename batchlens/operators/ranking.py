@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.session import checkpoint_root
+from batchlens.session import checkpoint_root, shuffle_partitions
 
 # Row-number statistics are one row per (range partition, group); they are
 # broadcast only while they stay below this many rows.
@@ -65,7 +65,7 @@ def row_number_by(
     keys = [*group_cols, *order_cols]
     spark = df.sparkSession
     checkpoint_root(spark)
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = num_partitions or shuffle_partitions(spark)
     ranged = (
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)

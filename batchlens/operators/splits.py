@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.numbers import epoch_seconds
 from batchlens.operators.ranking import row_number_by
+from batchlens.session import shuffle_partitions
 
 # Up to this many capped test rows are chosen with a global top-k; a larger cap
 # switches to exact distributed row numbers.
@@ -132,6 +133,6 @@ def write_split_files(numbered: DataFrame, folder: str) -> None:
     A rerun replaces the previous files.
     """
     spark = numbered.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = shuffle_partitions(spark)
     ordered = numbered.repartitionByRange(n_parts, "file", "line_no").sortWithinPartitions("file", "line_no")
     ordered.select("file", "line").write.mode("overwrite").partitionBy("file").text(folder)
