@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m batchlens")
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (a folder that does not exist yet)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--param", action="append", default=[], help="NAME=VALUE passed to the job")
     parser.add_argument("--list", action="store_true")
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = local_session()
     result = available[args.job](spark, args.folder, **params)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

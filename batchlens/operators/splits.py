@@ -9,6 +9,9 @@ keeps per task before the shuffle, and global positions come from
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,12 +130,16 @@ def split_file_lines(ratings: DataFrame, k: int = 5, order_by: str = "rating_seq
     return number_lines(lines, order_by)
 
 
-def write_split_files(numbered: DataFrame, folder: str) -> None:
+def write_split_files(numbered: DataFrame, folder: str) -> str:
     """Writes one folder per file (``file=u1.base`` ...) whose part files, in name order, hold its lines in order.
 
-    A rerun replaces the previous files.
+    Each run writes a new version folder ``<folder>/v<time>-<id>`` and returns
+    it; the newest version is the current set of files.  Earlier versions are
+    left in place, so a rerun never deletes anything.
     """
+    version = f"{folder.rstrip('/')}/v{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     spark = numbered.sparkSession
     n_parts = shuffle_partitions(spark)
     ordered = numbered.repartitionByRange(n_parts, "file", "line_no").sortWithinPartitions("file", "line_no")
-    ordered.select("file", "line").write.mode("overwrite").partitionBy("file").text(folder)
+    ordered.select("file", "line").write.mode("errorifexists").partitionBy("file").text(version)
+    return version

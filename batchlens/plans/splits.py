@@ -14,14 +14,20 @@ def _ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_holdout(split: DataFrame, folder: str) -> DataFrame:
-    """Writes the test and train sides as separate outputs (``split=test``, ``split=train``) and reads them back."""
-    split.write.mode("overwrite").partitionBy("split").parquet(folder)
+    """Writes the test and train sides as separate outputs (``split=test``, ``split=train``) and reads them back.
+
+    ``folder`` must not exist yet; nothing already there is replaced.
+    """
+    split.write.mode("errorifexists").partitionBy("split").parquet(folder)
     return split.sparkSession.read.parquet(folder).select(*split.columns)
 
 
 def write_kfold(sets: DataFrame, folder: str) -> DataFrame:
-    """Writes each fold's base and test side (``fold=f/split=train|test``) and reads them back."""
-    sets.write.mode("overwrite").partitionBy("fold", "split").parquet(folder)
+    """Writes each fold's base and test side (``fold=f/split=train|test``) and reads them back.
+
+    ``folder`` must not exist yet; nothing already there is replaced.
+    """
+    sets.write.mode("errorifexists").partitionBy("fold", "split").parquet(folder)
     return sets.sparkSession.read.parquet(folder).select(*sets.columns)
 
 
@@ -57,9 +63,10 @@ def kfold_split(spark: SparkSession, folder: str, k: int = 5, out: str | None =
 
 
 def export_split_files(spark: SparkSession, folder: str, out: str | None = None, k: int = 5) -> DataFrame:
-    """Writes the k fold files and both holdouts as sorted tab-separated text into ``out``.
+    """Writes the k fold files and both holdouts as sorted tab-separated text into a new version folder of ``out``.
 
-    Returns the written lines as ``(file, line_no, line)``.
+    Returns the written lines as ``(file, line_no, line)``; the newest version
+    folder under ``out`` holds the current files.
     """
     checkpoint_root(spark)
     numbered = X.split_file_lines(_ratings(spark, folder), k).checkpoint(eager=True)

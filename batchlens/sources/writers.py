@@ -17,18 +17,18 @@ def joined(sep: str, *cols: Column) -> Column:
 
 
 def write_lines(lines: DataFrame, path: str, encoding: str = "UTF-8", line_sep: str = "\n") -> None:
-    """Writes the single string column of ``lines`` as text, one line per row, replacing ``path``.
+    """Writes the single string column of ``lines`` as text, one line per row, into the new folder ``path``.
 
     The text sink writes UTF-8 only; for another charset the lines go through
     the CSV sink as one unquoted field with its ``encoding`` option.
     """
     col = lines.columns[0]
     if encoding.upper().replace("_", "-") in ("UTF-8", "UTF8"):
-        lines.write.mode("overwrite").option("lineSep", line_sep).text(path)
+        lines.write.mode("errorifexists").option("lineSep", line_sep).text(path)
         return
     (
         lines.select(F.col(col).alias("value"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("encoding", encoding)
         .option("lineSep", line_sep)
         .option("sep", "\u0001")

@@ -1,14 +1,16 @@
 """An output table that takes upserts per micro-batch without a table format.
 
 Plain Parquet cannot update rows in place, so each micro-batch's changed rows
-are written as their own partition ``_batch=<id>``.  Writing a batch replaces
-that partition only, so a batch that is retried after a failure is written once.
-The table's current content is, for each key, the row of its latest batch;
-readers get it with :meth:`UpsertTable.current`.
+are written as their own partition ``_batch=<id>/_attempt=<id>``.  A batch
+retried after a failure holds the same rows, so its attempts are identical
+and readers take one of them; nothing is ever deleted.  The table's current
+content is, for each key, the row of its latest batch; readers get it with
+:meth:`UpsertTable.current`.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,20 +23,21 @@ class UpsertTable:
     keys: tuple[str, ...]
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Stores the changed rows of one micro-batch, replacing an earlier attempt of it."""
+        """Stores the changed rows of one micro-batch as a new attempt of that batch."""
         (
             changes.withColumn("_batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
+            .withColumn("_attempt", F.lit(uuid.uuid4().hex))
+            .write.mode("append")
+            .partitionBy("_batch", "_attempt")
             .parquet(self.path)
         )
 
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per key: the values of its latest batch."""
         changes = spark.read.parquet(self.path)
-        values = [c for c in changes.columns if c not in self.keys and c != "_batch"]
-        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
+        values = [c for c in changes.columns if c not in self.keys and c not in ("_batch", "_attempt")]
+        order = F.struct("_batch", "_attempt")
+        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), order).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
     def compact(self, spark: SparkSession, path: str) -> "UpsertTable":

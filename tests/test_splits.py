@@ -22,12 +22,15 @@ def test_export_matches_duckdb_query_and_writes_fourteen_files(spark, sf0001, tm
     out = str(tmp_path / "splits")
     lines = P.export_split_files(spark, sf0001, out)
     assert_matches_sql(lines, P.EXPORT_SPLIT_FILES_SQL, sf0001)
-    folders = sorted(d for d in os.listdir(out) if d.startswith("file="))
+    (first,) = os.listdir(out)
+    folders = sorted(d for d in os.listdir(os.path.join(out, first)) if d.startswith("file="))
     assert len(folders) == 14
-    written = spark.read.text(os.path.join(out, "file=u1.test")).count()
+    written = spark.read.text(os.path.join(out, first, "file=u1.test")).count()
     assert written == lines.where("file = 'u1.test'").count()
     P.export_split_files(spark, sf0001, out)
-    assert spark.read.text(os.path.join(out, "file=u1.test")).count() == written
+    newest = max(os.listdir(out))
+    assert len(os.listdir(out)) == 2 and first in os.listdir(out)
+    assert spark.read.text(os.path.join(out, newest, "file=u1.test")).count() == written
 
 
 @pytest.fixture()

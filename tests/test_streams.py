@@ -50,7 +50,7 @@ def test_stop_and_resume_counts_every_row_once(spark, sf0001, tmp_path, table, m
     _same(upserts.current(spark), batch(read_table(spark, sf0001, table)))
 
 
-def test_replayed_batch_is_written_once(spark, tmp_path):
+def test_replayed_batch_counts_once(spark, tmp_path):
     table = UpsertTable(str(tmp_path / "t"), ("k",))
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
     table.write_batch(first, 0)
