@@ -9,6 +9,7 @@ def lines(df):
 
 
 def test_reports_are_ordered_and_rounded(spark):
+    # made-up customers, ages and stations for the test
     totals = spark.createDataFrame([("7", 0.3), ("07", 5.0), ("9", None), ("8", 1234.5)], "customer_id string, total double")
     assert lines(R.customer_totals_report(totals)) == [
         "customer 9: no amount", "customer 7: 0.30", "customer 07: 5.00", "customer 8: 1234.50"]
@@ -40,6 +41,7 @@ def test_written_report_keeps_its_order(spark, tmp_path):
 
 
 def test_similar_items_report_lists_best_first(spark):
+    # made-up titles for the test
     rows = spark.createDataFrame([(2, "Two", 0.98, 60), (3, "Three", 0.99, 55)],
                                  "item_id long, title string, score double, support long")
     got = lines(R.similar_items_report("One (1990)", rows))

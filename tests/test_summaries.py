@@ -50,6 +50,7 @@ def test_top_ages_default_and_leader_dropped(spark):
 
 
 def test_customer_ids_stay_text_and_sums_are_exact(spark):
+    # made-up order lines for the test
     orders = spark.createDataFrame(
         [("7", 0.10), ("7", 0.20), ("07", 5.00), ("9", None), ("8", 2.675), ("8", -1.0)],
         "customer_id string, amount double",
@@ -61,6 +62,7 @@ def test_customer_ids_stay_text_and_sums_are_exact(spark):
 
 def test_popularity_fails_on_item_missing_from_catalogue(spark):
     ratings = spark.createDataFrame([Row(item_id=1), Row(item_id=2)])
+    # made-up catalogue for the test
     catalogue = spark.createDataFrame([Row(item_id=1, title="Only one")])
     with pytest.raises(Exception, match="no name for item 2"):
         S.item_popularity(ratings, catalogue).collect()

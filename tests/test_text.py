@@ -52,6 +52,7 @@ def test_malformed_rating_fails_the_job(spark, tmp_path):
 
 
 def test_latin1_catalogue_round_trip(spark, tmp_path):
+    # made-up catalogue lines for the test
     rows = ["42::Café Nord (1990)::Drama", "7::  Ørsted  ::(no genres listed)"]
     names = TX.parse_item_names(_lines(spark, tmp_path, rows, "cat", encoding="ISO-8859-1"), "::")
     assert sorted(tuple(r) for r in names.collect()) == [(7, "  Ørsted  "), (42, "Café Nord (1990)")]
@@ -87,6 +88,7 @@ def test_line_numbers_follow_file_names_then_lines(spark, tmp_path):
 
 
 def test_one_call_readers(spark, tmp_path):
+    # made-up ratings, catalogue, people, weather and order lines for the test
     _lines(spark, tmp_path, ["5\t6\t2.5\t60"], "r")
     assert [(r.user_id, r.rating) for r in TX.read_ratings(spark, str(tmp_path / "r")).collect()] == [(5, 2.5)]
     _lines(spark, tmp_path, ["3|Été (2001)|x|y"], "c", encoding="ISO-8859-1")
