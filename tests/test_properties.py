@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from batchlens.operators import splits as X
 from batchlens.operators import summaries as S
 from batchlens.operators import words as T
-from batchlens.plans import summaries as P
 from batchlens.sources.tables import read_table
 
 # Letters with and without accents, a combining accent, Greek, sharp s, digits,
