@@ -78,3 +78,30 @@ def test_compacted_table_keeps_current_rows(spark, tmp_path):
     fresh = table.compact(spark, str(tmp_path / "t2"))
     fresh.write_batch(spark.createDataFrame([("b", 9)], "k string, n long"), 2)
     assert sorted(tuple(r) for r in fresh.current(spark).collect()) == [("a", 5), ("b", 9)]
+
+
+def test_late_and_resent_readings_in_arrival_order(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    obs = read_table(spark, sf0001, "weather_obs")
+    late = obs.where(F.months_between("received_at", "obs_date") > 2).count()
+    assert late > 0
+    cuts = obs.select(F.percentile_approx("received_at", [0.25, 0.5, 0.75])).first()[0]
+    bounds = [None, *cuts, None]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    upserts = UpsertTable(out + "/table", ("station_id",))
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        part = obs
+        if lo is not None:
+            part = part.where(F.col("received_at") >= lo)
+        if hi is not None:
+            part = part.where(F.col("received_at") < hi)
+        part.coalesce(1).write.parquet(f"{tmp_path}/arrivals/{i}")
+        _land(sorted(glob.glob(f"{tmp_path}/arrivals/{i}/part-*.parquet")), landing)
+        if i == 1:
+            # the same batch sent again under another file name
+            again = sorted(glob.glob(f"{tmp_path}/arrivals/{i}/part-*.parquet"))[0]
+            shutil.copy(again, os.path.join(landing, "resent-" + os.path.basename(again)))
+        R.run_upserts(R.running_station_extremes(R.file_stream(spark, landing, files_per_batch=1)), upserts,
+                      out + "/checkpoint")
+    _same(upserts.current(spark), W.station_extremes(obs))
