@@ -10,7 +10,8 @@ from batchlens.plans import graph, similarity, splits, summaries, weather, words
 LAZY_JOBS = [
     (summaries, "rating_histogram"), (summaries, "item_popularity"), (summaries, "most_rated_items"),
     (summaries, "approx_most_rated_items"), (summaries, "mean_friends_by_age"), (summaries, "top_ages"),
-    (summaries, "customer_totals"), (summaries, "top_spenders"), (weather, "min_by_station"),
+    (summaries, "customer_totals"), (summaries, "top_spenders"), (summaries, "mean_rating_by_item"),
+    (summaries, "user_activity"), (weather, "min_by_station"),
     (weather, "coldest_reading"), (weather, "station_year_extremes"), (words, "word_counts"),
     (words, "top_words"), (words, "approx_top_words"), (words, "approx_distinct_words"),
     (graph, "node_degrees_named"), (graph, "most_connected"), (graph, "least_connected"),
