@@ -26,7 +26,7 @@ class UpsertTable:
         """Stores the changed rows of one micro-batch as a new attempt of that batch."""
         (
             changes.withColumn("_batch", F.lit(batch_id).cast("long"))
-            .withColumn("_attempt", F.lit(uuid.uuid4().hex))
+            .withColumn("_attempt", F.lit("a" + uuid.uuid4().hex))
             .write.mode("append")
             .partitionBy("_batch", "_attempt")
             .parquet(self.path)
