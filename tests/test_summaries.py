@@ -93,3 +93,10 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
     assert spark.read.parquet(out).count() == P.rating_histogram(spark, sf0001).count()
     main(["most_rated_items", sf0001, "--param", "k=3", "--show", "3"])
     assert "rank" in capsys.readouterr().out
+
+
+def test_every_job_states_its_purpose():
+    from batchlens.__main__ import jobs
+
+    missing = [name for name, fn in jobs().items() if not (fn.__doc__ or "").strip()]
+    assert not missing
