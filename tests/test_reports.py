@@ -47,3 +47,15 @@ def test_similar_items_report_lists_best_first(spark):
     got = lines(R.similar_items_report("One (1990)", rows))
     assert got[0] == "Top similar items for One (1990)"
     assert got[1].startswith("item: Three\tscore: 0.99") and got[2].endswith("strength: 60")
+
+
+def test_reports_over_job_results_keep_every_row_in_order(spark, sf001):
+    from batchlens.plans import summaries, words
+
+    totals = summaries.customer_totals(spark, sf001)
+    report = lines(R.customer_totals_report(totals))
+    ordered = [r.customer_id for r in totals.collect()]
+    assert len(report) == len(ordered)
+    assert [line.split(":")[0].removeprefix("customer ") for line in report] == ordered
+    counts = words.word_counts(spark, sf001)
+    assert len(lines(R.word_counts_report(counts))) == counts.count()
