@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm import licenses, near_duplicates, packing, quality_classifier, quality_rules, url_filter, warc
+from batchlens.llm import language_model, licenses, near_duplicates, packing, quality_classifier, quality_rules, sentencepiece_codec, url_filter, warc
 from batchlens.session import scratch_path
 from batchlens.sources.tables import read_table
 
@@ -79,3 +79,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         return F.substring_index(name, ":", -1).cast("long")
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def sentencepiece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and the SHA-256 of the text that they decode to."""
+    vocabulary = sentencepiece_codec.Vocabulary.load(tokenizer_file("piece_bpe_32k.model", tokenizers).read_bytes())
+    docs = read_table(spark, folder, "documents")
+    decoded = sentencepiece_codec.decode(sentencepiece_codec.encode(docs, vocabulary), vocabulary)
+    return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability; ``held_out`` marks the seventh that the model never saw."""
+    docs = read_table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    scores = language_model.score(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
