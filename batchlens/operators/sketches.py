@@ -16,9 +16,12 @@ def tracked_items(eps: float, k: int) -> int:
 
     The sketch's error is at most 3.5 N / M for a map of M slots, of which it
     fills three quarters; 4 / eps slots keep the error under eps N with room to
-    spare.
+    spare.  An ``eps`` or ``k`` that needs more slots than there can be is refused.
     """
-    return min(MAX_TRACKED, max(4 * k, math.ceil(4.0 / eps)))
+    width = max(4 * k, math.ceil(4.0 / eps))
+    if width > MAX_TRACKED:
+        raise ValueError(f"eps={eps} and k={k} need {width} tracked items; at most {MAX_TRACKED} are possible")
+    return width
 
 
 def approx_top(df: DataFrame, key: str, k: int, eps: float) -> DataFrame:

@@ -19,10 +19,6 @@ from batchlens.functions.numbers import epoch_seconds
 from batchlens.operators.ranking import row_number_by
 from batchlens.session import shuffle_partitions
 
-# Up to this many capped test rows are chosen with a global top-k; a larger cap
-# switches to exact distributed row numbers.
-TOP_K_CAP = 1_000_000
-
 
 def holdout_candidates(df: DataFrame, key: str, order_by: str, start: int = 1, stop: int = 10) -> DataFrame:
     """``(order_by)`` of the rows numbered ``start..stop`` (1-based, inclusive) within their ``key``."""
@@ -49,34 +45,28 @@ def holdout_split(
     """
     test = holdout_candidates(df, key, order_by, start, stop)
     if max_test > 0:
-        if max_test <= TOP_K_CAP:
-            test = test.orderBy(order_by).limit(max_test)
-        else:
-            test = row_number_by(test, [order_by], name="_g").where(F.col("_g") <= max_test).select(order_by)
+        test = row_number_by(test, [order_by], name="_g").where(F.col("_g") <= max_test).select(order_by)
     marked = df.join(test.withColumn("_test", F.lit(True)), on=order_by, how="left")
     split = F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))
     return marked.withColumn(split_col, split).select(*df.columns, split_col)
 
 
-def fold_of(position: str, n: int, k: int) -> F.Column:
-    """Fold 1..k of the 1-based ``position`` among ``n`` rows cut into k contiguous blocks.
+def assign_folds(df: DataFrame, order_by: str = "rating_seq", k: int = 5, fold_col: str = "fold") -> DataFrame:
+    """Every row plus ``fold`` in 1..k: contiguous blocks of ``order_by`` order.
 
-    Blocks hold ``n // k`` or ``n // k + 1`` rows; the first ``n % k`` get the
-    extra row.
+    Only the order column is numbered, to find the value that ends each fold;
+    the rows are then labelled where they are.
     """
-    q, rem = divmod(n, k)
-    boundary = rem * (q + 1)
-    pos = F.col(position)
-    early = F.floor((pos - 1) / F.lit(q + 1)) + 1
-    late = F.lit(rem) + F.floor((pos - boundary - 1) / F.lit(max(q, 1))) + 1
-    return F.when(pos <= boundary, early).otherwise(late).cast("int")
-
-
-def assign_folds(df: DataFrame, order_by: str = "rating_seq", k: int = 5, fold_col: str = "fold") -> DataFrame:
-    """Every row plus ``fold`` in 1..k: contiguous blocks of ``order_by`` order."""
-    n = df.count()
-    numbered = row_number_by(df, [order_by], name="_position")
-    return numbered.withColumn(fold_col, fold_of("_position", n, k)).select(*df.columns, fold_col)
+    size, larger = divmod(df.count(), k)
+    ends = {fold * size + min(fold, larger) for fold in range(1, k)}
+    numbered = row_number_by(df.select(order_by), [order_by], name="_position")
+    last = {r["_position"]: r[order_by] for r in numbered.where(F.col("_position").isin(sorted(ends))).collect()}
+    fold = F.lit(1)
+    for i in range(1, k):
+        end = i * size + min(i, larger)
+        if end in last:
+            fold = fold + (F.col(order_by) > F.lit(last[end])).cast("int")
+    return df.withColumn(fold_col, fold).select(*df.columns, fold_col)
 
 
 def kfold_split(folds: DataFrame, k: int = 5, fold_col: str = "fold") -> DataFrame:

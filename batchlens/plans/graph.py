@@ -79,7 +79,10 @@ def node_name_lookup(spark: SparkSession, folder: str, node_id: int | None = Non
     lines = _name_lines(spark, folder)
     if node_id is None:
         counts = lines.groupBy("node_id").count()
-        node_id = counts.orderBy(F.desc("count"), "node_id").first()["node_id"]
+        top = counts.orderBy(F.desc("count"), "node_id").first()
+        if top is None:
+            return lines.limit(0)
+        node_id = top["node_id"]
     return G.lookup_name_lines(lines, node_id)
 
 

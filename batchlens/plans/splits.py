@@ -19,7 +19,7 @@ def write_holdout(split: DataFrame, folder: str) -> DataFrame:
     ``folder`` must not exist yet; nothing already there is replaced.
     """
     split.write.mode("errorifexists").partitionBy("split").parquet(folder)
-    return split.sparkSession.read.parquet(folder).select(*split.columns)
+    return split.sparkSession.read.schema(split.schema).parquet(folder).select(*split.columns)
 
 
 def write_kfold(sets: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +28,7 @@ def write_kfold(sets: DataFrame, folder: str) -> DataFrame:
     ``folder`` must not exist yet; nothing already there is replaced.
     """
     sets.write.mode("errorifexists").partitionBy("fold", "split").parquet(folder)
-    return sets.sparkSession.read.parquet(folder).select(*sets.columns)
+    return sets.sparkSession.read.schema(sets.schema).parquet(folder).select(*sets.columns)
 
 
 def _holdout(spark: SparkSession, folder: str, start: int, stop: int, max_test: int, out: str | None, name: str):

@@ -22,7 +22,8 @@ def _run(spark: SparkSession, running: DataFrame, keys: tuple[str, ...], out: st
     base = out or scratch_path(spark, name)
     table = UpsertTable(f"{base}/table", keys)
     R.run_upserts(running, table, f"{base}/checkpoint", per_batch)
-    return table.current(spark)
+    changes = spark.createDataFrame([], running.schema)
+    return table.current(spark, (per_batch(changes) if per_batch else changes).schema)
 
 
 def customer_totals_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.graph import parse_adjacency, parse_node_names
+from batchlens.operators.ranking import row_number_by
 
 INTEGER = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -145,18 +146,12 @@ def numbered_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> D
     """``(line_no, line)``: lines numbered in the order of file names, then of lines within a file.
 
     A file's splits reach tasks in offset order, so the row id grows along the
-    file; the file's rank in name order goes in the high bits.  Numbers have
-    gaps but keep the order, which is what "first" and "last" line need.  The
-    table of file names is as small as the file listing.
+    file.  Lines are numbered from 1 without gaps, by range partitions and their counts.
     """
     lines = read_lines(spark, path, encoding).select(
         F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")
     )
-    files = lines.select("_file").distinct()
-    files = files.withColumn("_rank", F.row_number().over(Window.orderBy("_file")) - 1)
-    numbered = lines.join(F.broadcast(files), on="_file")
-    line_no = F.shiftleft(F.col("_rank").cast("long"), 50) + F.col("_row")
-    return numbered.select(line_no.alias("line_no"), "line")
+    return row_number_by(lines, ["_file", "_row"], name="line_no").select("line_no", "line")
 
 
 def read_adjacency(spark: SparkSession, path: str) -> Loaded:

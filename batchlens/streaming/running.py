@@ -34,9 +34,16 @@ def file_stream(
 ) -> DataFrame:
     """The Parquet files in ``folder`` (those matching ``pattern``, if given) as a stream.
 
+    A ``pattern`` that names a folder of part files streams those files.
+
     Each micro-batch takes up to ``files_per_batch`` new files; files that land
     later are picked up by the next run.
     """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}") if pattern else None
+    if jvm_path and "*" not in pattern:
+        files = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(jvm_path) and files.getFileStatus(jvm_path).isDirectory():
+            folder, pattern = str(jvm_path), None
     reader, stream = spark.read, spark.readStream
     if pattern:
         reader, stream = reader.option("pathGlobFilter", pattern), stream.option("pathGlobFilter", pattern)

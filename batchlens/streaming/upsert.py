@@ -15,6 +15,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+_BATCH = (StructField("_batch", LongType()), StructField("_attempt", StringType()))
 
 
 @dataclass
@@ -32,9 +35,15 @@ class UpsertTable:
             .parquet(self.path)
         )
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """One row per key: the values of its latest batch."""
-        changes = spark.read.parquet(self.path)
+    def current(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """One row per key: the values of its latest batch.
+
+        ``schema`` is that of the rows; with it, a table that has no rows yet reads as empty.
+        """
+        reader = spark.read
+        if schema:
+            reader = reader.schema(StructType([*schema, *_BATCH]))
+        changes = reader.parquet(self.path)
         values = [c for c in changes.columns if c not in self.keys and c not in ("_batch", "_attempt")]
         order = F.struct("_batch", "_attempt")
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), order).alias("_v"))

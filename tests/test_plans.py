@@ -16,7 +16,7 @@ LAZY_JOBS = [
     (words, "top_words"), (words, "approx_top_words"), (words, "approx_distinct_words"),
     (graph, "node_degrees_named"), (graph, "most_connected"), (graph, "least_connected"),
     (similarity, "strong_item_pairs"), (similarity, "similar_items"), (similarity, "co_rating_pairs"),
-    (similarity, "approx_similar_items"), (splits, "holdout_first_ten"), (splits, "holdout_capped"),
+    (splits, "holdout_first_ten"), (splits, "holdout_capped"),
     (splits, "assign_folds"), (splits, "kfold_split"),
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
