@@ -33,7 +33,7 @@ from batchlens.llm.scratch import saved
 TOKENS = 64
 TREES = 12
 # A node of up to so many documents is compared exhaustively; deeper than MAX_DEPTH any node is.
-SMALL_NODE = 256
+SMALL_NODE = 4_096
 MAX_DEPTH = 6
 # Rows of one node, and documents of one group, that a task handles together.
 NODE_ROWS = 200_000
@@ -136,6 +136,25 @@ def look_alikes(signatures: np.ndarray, agree: int) -> np.ndarray:
     return first
 
 
+def spanning_links(size: int, links: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Of links between rows 0 to ``size - 1``, those that join what earlier ones left apart: fewer than ``size``."""
+    above, kept = list(range(size)), []
+
+    def top(row: int) -> int:
+        while above[row] != row:
+            above[row] = row = above[above[row]]
+        return row
+
+    for a, b in links:
+        for one, other in zip(a.tolist(), b.tolist(), strict=True):
+            first, second = top(one), top(other)
+            if first != second:
+                above[first] = second
+                kept.append((one, other))
+    found = np.array(kept, dtype=np.int64).reshape(-1, 2)
+    return found[:, 0], found[:, 1]
+
+
 def _branch(ids: np.ndarray, signatures: np.ndarray, similarity: float, agree: int, rng: np.random.Generator, depth: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links found in a node and in the nodes below it."""
     if len(ids) <= SMALL_NODE or depth > MAX_DEPTH:
@@ -163,9 +182,9 @@ def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
             ids = node.column(1).to_numpy()
             signatures = np.frombuffer(b"".join(node.column(2).to_pylist()), np.uint8).reshape(-1, TOKENS)
             rng = np.random.default_rng(node.column(0)[0].as_py() & (2**63 - 1))
-            for a, b in _branch(ids, signatures, similarity, agree, rng):
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=link_schema)
+            a, b = spanning_links(len(ids), list(_branch(np.arange(len(ids)), signatures, similarity, agree, rng)))
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], schema=link_schema)
 
     nodes = classes.select(F.explode("nodes").alias("node"), "doc_id", "signature")
     return nodes.repartition("node").sortWithinPartitions("node").mapInArrow(linked, "a long, b long")
