@@ -27,8 +27,9 @@ FULL_WEIGHT_LETTERS = 12
 
 
 def word_weight(word: Column) -> Column:
-    """1 for words of up to three letters, then more by the letter."""
-    return F.greatest(F.least(F.length(word), F.lit(FULL_WEIGHT_LETTERS)) - 2, F.lit(1)).cast("long")
+    """1 for words of up to three letters, then more by the letter; 0 for null."""
+    weight = F.greatest(F.least(F.length(word), F.lit(FULL_WEIGHT_LETTERS)) - 2, F.lit(1))
+    return F.when(word.isNull(), 0).otherwise(weight).cast("long")
 
 
 def fingerprints(texts: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
@@ -38,7 +39,7 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], text_col: str = "text")
     texts have equal fingerprints, and a text without words (or a null one) has 0.
     Rows that repeat both keys and text count as one.
     """
-    words = texts.select(*keys, F.explode_outer(words_of(F.col(text_col))).alias("word")).select(*keys, F.xxhash64("word").alias("hash"), F.coalesce(word_weight(F.col("word")), F.lit(0)).cast("long").alias("weight"))
+    words = texts.select(*keys, F.explode_outer(words_of(F.col(text_col))).alias("word")).select(*keys, F.xxhash64("word").alias("hash"), word_weight(F.col("word")).alias("weight"))
     sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(_LANES)) * F.col("weight")).alias(f"votes_{i}") for i in range(_HALF)]
     votes = words.groupBy(*keys).agg(F.sum("weight").alias("total"), *sums)
     fingerprint = F.lit(0).cast("long")

@@ -30,17 +30,20 @@ _BLOCK = 64
 
 @dataclass(frozen=True)
 class BloomFilter:
+    """``level`` gives each filter of a cascade hash functions of its own: keys that one confuses, the next tells apart."""
+
     words: np.ndarray
     hashes: int
+    level: int
 
     @staticmethod
-    def places(first: Column, second: Column, n_bits: int, hashes: int) -> Column:
-        return F.array(*(F.pmod(first.bitwiseXOR(F.shiftleft(second, i)), F.lit(n_bits)) for i in range(hashes)))
+    def shifts(hashes: int, level: int) -> list[int]:
+        return [(11 * level + 5 * i) % 59 for i in range(hashes)]
 
     def admits(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         inside = np.ones(len(first), bool)
-        for i in range(self.hashes):
-            place = (first ^ (second << i)) % (len(self.words) * _BLOCK)
+        for shift in self.shifts(self.hashes, self.level):
+            place = (first ^ (second.view(np.uint64) >> np.uint64(shift)).view(np.int64)) % (len(self.words) * _BLOCK)
             inside &= (self.words[place // _BLOCK] >> (place % _BLOCK).astype(np.uint64)) & np.uint64(1) == 1
         return inside
 
@@ -64,15 +67,16 @@ def _hashes(key: Column) -> tuple[Column, Column]:
     return F.xxhash64(key), F.xxhash64(key, F.lit(1))
 
 
-def bloom_filter(keys: DataFrame, count: int, bits_per_key: int, hashes: int) -> BloomFilter:
+def bloom_filter(keys: DataFrame, count: int, bits_per_key: int, hashes: int, level: int = 0) -> BloomFilter:
     """A filter of ``keys`` (first, second); its words are combined before the shuffle."""
     n_words = max(1, -(-count * bits_per_key // _BLOCK))
-    placed = keys.select(F.explode(BloomFilter.places(F.col("first"), F.col("second"), n_words * _BLOCK, hashes)).alias("place"))
+    places = [F.pmod(F.col("first").bitwiseXOR(F.shiftrightunsigned("second", s)), F.lit(n_words * _BLOCK)) for s in BloomFilter.shifts(hashes, level)]
+    placed = keys.select(F.explode(F.array(*places)).alias("place"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % _BLOCK).cast("int"))
     rows = placed.groupBy(F.floor(F.col("place") / _BLOCK).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     words = np.zeros(n_words, np.uint64)
     words[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return BloomFilter(words, hashes)
+    return BloomFilter(words, hashes, level)
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
@@ -92,7 +96,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
         raise ValueError(f"{count} listed keys make too large a filter to send to every executor; at most {MOST_LISTED}")
     levels: list[BloomFilter] = []
     while count:
-        levels.append(bloom_filter(inside, count, *((2, 1) if levels else (9, 6))))
+        levels.append(bloom_filter(inside, count, *((2, 1) if levels else (9, 6)), len(levels)))
         admits = _admits(levels[-1])
         inside, outside = saved(outside.where(admits("first", "second")), "wrongly-admitted"), inside
         count = inside.count()
