@@ -24,8 +24,9 @@ SYMBOLS = r"[#*$%&|<>]+"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# Documents on which the rules are timed.
+# Documents on which the rules are timed, and the tasks that share them.
 SAMPLE_ROWS = 2_000
+SAMPLE_TASKS = 8
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -112,12 +113,15 @@ RULES = (
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by rejected documents per second on up to ``sample_rows`` rows, best first.
+    """``rules`` by rejected documents per second on a sample of about ``sample_rows`` rows, best first.
 
-    With an empty table the rules keep their order.
+    The sample is drawn where the rows lie, from all of them.  With an empty table
+    the rules keep their order.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    sample = docs.select(F.col(text_col).cast("string").alias("text")).limit(sample_rows).select("text", text_measures(F.col("text")).alias("measures")).persist()
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    drawn = docs.select(F.col(text_col).cast("string").alias("text")).sample(share, seed=1).repartition(SAMPLE_TASKS)
+    sample = drawn.select("text", text_measures(F.col("text")).alias("measures")).persist()
     try:
         sample.count()
         worth = {}
