@@ -271,8 +271,11 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
     """
     texts = training.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     counts = saved(count_words(texts.select("text")), "word-counts")
-    classes = Classes.build(counts, texts.count())
-    sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(NETWORK_DOCUMENTS)
+    documents = texts.count()
+    classes = Classes.build(counts, documents)
+    # an even share is picked where the documents lie, so few texts meet to be put in order
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, documents // NETWORK_DOCUMENTS))) == 0
+    sample = texts.where(share).orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(NETWORK_DOCUMENTS)
     network = GatedNetwork.new(len(classes.shares))
     table = WordTable(classes)
     network.train([table.classes[p] for (text,) in sample.toLocalIterator() for p in table.places([text])])
