@@ -12,9 +12,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +90,7 @@ class Codec:
         self._pieces[self._unknown] = " ⁇ ".encode()
         for i in np.flatnonzero(kinds == "c"):
             self._pieces[i] = b""
+        self._spelling = pa.array(self._pieces, pa.large_binary())
         normal = np.flatnonzero(kinds == "n")
         hashes = np.array([_prefix_hashes(_characters([vocabulary.pieces[i]]))[0, -1] for i in normal], np.uint64)
         order = np.argsort(hashes)
@@ -118,9 +121,8 @@ class Codec:
             last = total.argmax(axis=1)
             best[:, end], start[:, end] = total[rows, last], first + last
             piece[:, end] = np.where(known[rows, last], self._ids[at[rows, last]], self._unknown)
-        for row, word in enumerate(words):
+        for word, starts, pieces in zip(words, start.tolist(), piece.tolist(), strict=True):
             found, end = [], length
-            starts, pieces = start[row].tolist(), piece[row].tolist()
             while end:
                 found.append((pieces[end], starts[end], end))
                 end = starts[end]
@@ -159,9 +161,18 @@ class Codec:
     def _cut(self, text: str) -> list[str]:
         return _WORD.findall(text) if self._by_word else [text]
 
-    def decode(self, ids: Sequence[int]) -> str:
-        """The text of some ids, without the leading space that encoding added."""
-        return b"".join(map(self._pieces.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+    def decode(self, texts: pa.ListArray) -> list[str]:
+        """The text that each list of ids spells, without the leading space that encoding added.
+
+        The pieces of all lists are copied one after the other into a single buffer, which is cut where the lists end.
+        """
+        spelled = self._spelling.take(texts.flatten())
+        if not len(spelled):
+            return [""] * len(texts)
+        ends = np.frombuffer(spelled.buffers()[1], np.int64)
+        cuts = ends[np.cumsum([0, *pc.list_value_length(texts).fill_null(0).to_numpy()])].tolist()
+        letters = spelled.buffers()[2].to_pybytes()
+        return [letters[a:b].decode(errors="replace").removeprefix(" ") for a, b in pairwise(cuts)]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -191,7 +202,6 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH_DOCUMENTS):
                 batch = whole.slice(start, BATCH_DOCUMENTS)
-                texts = [codec.decode(ids or ()) for ids in batch.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codec.decode(batch.column(1)), pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, f"doc_id {kind}, ids array<int>, text string")
