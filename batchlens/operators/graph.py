@@ -150,7 +150,7 @@ DISTANCE_SCHEMA = "node_id bigint, distance int"
 
 def breadth_first_search(
     adjacency: DataFrame,
-    start: int,
+    start: int | None,
     max_depth: int = 10,
     target: int | None = None,
     stop_on_hit: bool = False,
@@ -162,18 +162,18 @@ def breadth_first_search(
     Each round joins the frontier with the edges, marks the reached nodes as
     seen before or new and checkpoints that table, so the plan stays one round
     deep and a lost executor only recomputes the current round; the round's
-    counts come from one aggregate over it.  The edge table is
-    checkpointed once.  The loop ends after ``max_depth`` rounds, when a round
+    counts come from one aggregate over it.  Every round reads ``adjacency``, so
+    pass a saved or checkpointed table.  The loop ends after ``max_depth`` rounds, when a round
     reaches nothing new, or (with ``stop_on_hit``) after the first round whose
-    followed edges enter ``target``.  A start that heads no line reaches
-    nothing.  Only per-round counts come back to the driver.
+    followed edges enter ``target``.  A start that heads no line, or
+    None, reaches nothing.  Only per-round counts come back to the driver.
     """
     spark = adjacency.sparkSession
     checkpoint_root(spark)
-    seed = spark.createDataFrame([(int(start), 0)], DISTANCE_SCHEMA)
-    if adjacency.where(F.col("node_id") == F.lit(start).cast("long")).limit(1).count() == 0:
+    if adjacency.where(F.col("node_id") == F.lit(start).cast("long")).isEmpty():
         return Search(spark.createDataFrame([], DISTANCE_SCHEMA), [], seeded=False)
-    edges = to_edges(adjacency).checkpoint(eager=True)
+    seed = spark.createDataFrame([(int(start), 0)], DISTANCE_SCHEMA)
+    edges = to_edges(adjacency)
     hubs = None
     parts = [seed]
     frontier, frontier_n = seed, 1

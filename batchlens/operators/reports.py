@@ -40,6 +40,13 @@ def station_report(extremes: DataFrame, value_col: str) -> DataFrame:
     return _lines(extremes, line, "station_id")
 
 
+def station_extremes_report(extremes: DataFrame) -> DataFrame:
+    """``(measure, station_id, temp_text, line)``: a line per lowest TMIN and per highest TMAX of a station."""
+    each = extremes.selectExpr("station_id", "stack(2, 'TMIN', min_temp_f, 'TMAX', max_temp_f) AS (measure, temp_f)")
+    shown = each.where("temp_f IS NOT NULL").withColumn("temp_text", F.format_string("%.2f", "temp_f"))
+    return shown.select("measure", "station_id", "temp_text", F.format_string("%s: %sF", "station_id", "temp_text").alias("line"))
+
+
 def reading_report(reading: DataFrame) -> DataFrame:
     """``S1 on 2020-01-01: 14.00F`` for a single reading."""
     line = F.format_string("%s on %s: %.2fF", F.col("station_id"), F.col("obs_date").cast("string"), F.col("temp_f"))

@@ -8,7 +8,7 @@ share of the rows is reduced inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.numbers import tenths_c_to_f
@@ -67,3 +67,24 @@ def station_year_extremes(obs: DataFrame) -> DataFrame:
     """``(station_id, year, min_temp_f, max_temp_f)`` per calendar year of the reading."""
     return _extremes(obs, ["station_id", F.year("obs_date").alias("year")])
 
+
+
+def station_record_days(obs: DataFrame) -> DataFrame:
+    """``(station_id, measure, obs_date, temp_f, previous_temp_f)``: days warmer or colder than all earlier ones.
+
+    Readings that failed a quality check (``qflag``) don't count, since one of
+    them could block all later records.  A station's first day is a record that
+    broke none.  Days are summed up first, so a window holds one row per day.
+    """
+    high, low = (F.when(is_reading(code), F.col("value")) for code in ("TMAX", "TMIN"))
+    days = obs.where(F.col("qflag").isNull()).groupBy("station_id", "obs_date").agg(F.max(high).alias("high"), F.min(low).alias("low"))
+    # lows with their sign changed, so both kinds of record are the largest value so far
+    reached = days.selectExpr("station_id", "obs_date", "stack(2, 'TMAX', high, 'TMIN', -low) AS (measure, reach)")
+    earlier = Window.partitionBy("station_id", "measure").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, -1)
+    best = reached.where("reach IS NOT NULL").withColumn("previous", F.max("reach").over(earlier))
+    sign = F.when(F.col("measure") == "TMIN", -1).otherwise(1)
+    return best.where("previous IS NULL OR reach > previous").select(
+        "station_id", "measure", "obs_date",
+        tenths_c_to_f(F.col("reach") * sign).alias("temp_f"),
+        tenths_c_to_f(F.col("previous") * sign).alias("previous_temp_f"),
+    )

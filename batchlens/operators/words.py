@@ -8,7 +8,7 @@ are combined inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import has_ascii, word_tokens
@@ -61,3 +61,18 @@ def approx_distinct_words(lines: DataFrame, text: str = "text", rsd: float = 0.0
 def approx_top_words(lines: DataFrame, k: int = 20, eps: float = 0.001, text: str = "text") -> DataFrame:
     """``(word, n)``: about the k most frequent tokens, counts within ``eps`` of the total."""
     return approx_top(words(lines, text), "word", k, eps).select("word", "n")
+
+
+def distinctive_words(lines: DataFrame, k: int = 10, key: str = "book_id", text: str = "text") -> DataFrame:
+    """``(key, rank, word, n, score)``: each book's k words that set it apart from the others.
+
+    ``score`` is the word's count in the book times the log of all books per book
+    that has the word, so words found in every book never count.
+    """
+    books = lines.agg(F.count_distinct(key)).first()[0]
+    counts = word_counts_by_key(lines, key, text).where(F.col("word") != "")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_books")).where(F.col("_books") < books)
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(books) / F.col("_books")))
+    order = Window.partitionBy(key).orderBy(F.desc(F.round("score", 6)), F.desc("n"), F.asc("word"))
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(key, F.col("rank").cast("int").alias("rank"), "word", "n", "score")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators import graph as G
+from batchlens.session import checkpoint_root
 from batchlens.sources.tables import read_table
 
 
@@ -86,19 +87,35 @@ def node_name_lookup(spark: SparkSession, folder: str, node_id: int | None = Non
     return G.lookup_name_lines(lines, node_id)
 
 
-def search_ends(adjacency: DataFrame) -> tuple[int, int]:
-    """Default ``(start, target)``: the most and the least connected node."""
+def _parsed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The adjacency lines, parsed and kept for a search that reads them every round."""
+    checkpoint_root(spark)
+    return _adjacency(spark, folder).checkpoint()
+
+
+def search_ends(adjacency: DataFrame) -> tuple[int | None, int | None]:
+    """Default ``(start, target)``: the most and the least connected node; None in an empty graph."""
     degrees = G.node_degrees(adjacency)
     start, target = degrees.agg(
         F.max_by("node_id", F.struct(F.col("degree"), -F.col("node_id"))),
         F.min_by("node_id", F.struct("degree", "node_id")),
     ).first()
-    return int(start), int(target)
+    return start, target
+
+
+def _separation_search(
+    adjacency: DataFrame, start: int | None, target: int | None, max_depth: int
+) -> G.Search:
+    if start is None or target is None:
+        default_start, default_target = search_ends(adjacency)
+        start = default_start if start is None else start
+        target = default_target if target is None else target
+    return G.breadth_first_search(adjacency, start, max_depth, target=target, stop_on_hit=True)
 
 
 def bfs_distances(spark: SparkSession, folder: str, start: int | None = None, max_depth: int = 10) -> DataFrame:
     """Shortest directed distance from ``start`` to every node within ``max_depth``."""
-    adjacency = _adjacency(spark, folder)
+    adjacency = _parsed_once(spark, folder)
     start = search_ends(adjacency)[0] if start is None else start
     return G.breadth_first_search(adjacency, start, max_depth).distances
 
@@ -112,11 +129,7 @@ def degrees_of_separation(
     spark: SparkSession, folder: str, start: int | None = None, target: int | None = None, max_depth: int = 10
 ) -> DataFrame:
     """``(degrees, hits)``: rounds needed to reach ``target`` and the edges that reach it then."""
-    adjacency = _adjacency(spark, folder)
-    default_start, default_target = search_ends(adjacency)
-    start = default_start if start is None else start
-    target = default_target if target is None else target
-    search = G.breadth_first_search(adjacency, start, max_depth, target=target, stop_on_hit=True)
+    search = _separation_search(_parsed_once(spark, folder), start, target, max_depth)
     return spark.createDataFrame([G.separation(search)], "degrees int, hits bigint")
 
 
@@ -124,11 +137,8 @@ def bfs_progress(
     spark: SparkSession, folder: str, start: int | None = None, target: int | None = None, max_depth: int = 10
 ) -> DataFrame:
     """Per round of the separation search: frontier, edges followed, records and hits."""
-    adjacency = _adjacency(spark, folder)
-    default_start, default_target = search_ends(adjacency)
-    start = default_start if start is None else start
-    target = default_target if target is None else target
-    search = G.breadth_first_search(adjacency, start, max_depth, target=target, stop_on_hit=True)
+    adjacency = _parsed_once(spark, folder)
+    search = _separation_search(adjacency, start, target, max_depth)
     rows = G.progress_rows(search, adjacency, max_depth)
     return spark.createDataFrame(
         rows, "round int, frontier_nodes bigint, edges_followed bigint, records bigint, hits bigint"

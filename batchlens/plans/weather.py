@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchlens.operators import reports as R
 from batchlens.operators import weather as W
 from batchlens.sources.tables import read_table
 
@@ -81,3 +82,40 @@ SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year,
        max(CASE WHEN {_IS_TMAX} THEN {_TEMP_F} END) AS max_temp_f
 FROM weather_obs WHERE ({_IS_TMIN}) OR ({_IS_TMAX}) GROUP BY station_id, year(obs_date)
 """
+
+
+def station_record_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a station set a new record high or low, and the record each one broke."""
+    return W.station_record_days(_obs(spark, folder))
+
+
+def station_extremes_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Text lines with each station's lowest TMIN and highest TMAX; written to ``out``, if given, by measure."""
+    lines = R.station_extremes_report(W.station_extremes(_obs(spark, folder)))
+    if out:
+        lines.select("measure", "line").write.mode("errorifexists").partitionBy("measure").text(out)
+    return lines
+
+
+STATION_RECORD_DAYS_SQL = """
+WITH days AS (
+  SELECT station_id, 'TMAX' AS measure, obs_date, max(value) AS v FROM weather_obs
+  WHERE contains(element, 'TMAX') AND value IS NOT NULL AND qflag IS NULL GROUP BY station_id, obs_date
+  UNION ALL
+  SELECT station_id, 'TMIN', obs_date, min(value) FROM weather_obs
+  WHERE contains(element, 'TMIN') AND value IS NOT NULL AND qflag IS NULL GROUP BY station_id, obs_date),
+before AS (
+  SELECT *, CASE measure WHEN 'TMAX' THEN max(v) OVER earlier ELSE min(v) OVER earlier END AS p FROM days
+  WINDOW earlier AS (PARTITION BY station_id, measure ORDER BY obs_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT station_id, measure, obs_date, v * 0.1::DOUBLE * 1.8::DOUBLE + 32 AS temp_f,
+       p * 0.1::DOUBLE * 1.8::DOUBLE + 32 AS previous_temp_f
+FROM before WHERE p IS NULL OR CASE measure WHEN 'TMAX' THEN v > p ELSE v < p END
+"""
+STATION_EXTREMES_REPORT_SQL = f"""
+WITH lines AS (
+  SELECT 'TMIN' AS measure, station_id, printf('%.2f', min_temp_f) AS temp_text FROM ({STATION_EXTREMES_SQL})
+  WHERE min_temp_f IS NOT NULL
+  UNION ALL
+  SELECT 'TMAX', station_id, printf('%.2f', max_temp_f) FROM ({STATION_EXTREMES_SQL}) WHERE max_temp_f IS NOT NULL)
+SELECT *, station_id || ': ' || temp_text || 'F' AS line FROM lines
+"""

@@ -66,3 +66,21 @@ FROM (SELECT word, CAST(count(*) AS BIGINT) AS n FROM ({_TOKENS}) GROUP BY word)
 ORDER BY n DESC, word LIMIT 20
 """
 WORD_COUNTS_BY_BOOK_SQL = f"SELECT book_id, word, CAST(count(*) AS BIGINT) AS n FROM ({_TOKENS}) GROUP BY book_id, word"
+
+
+def distinctive_words_by_book(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k words that set each book apart from the others."""
+    return T.distinctive_words(_lines(spark, folder), k)
+
+
+DISTINCTIVE_WORDS_BY_BOOK_SQL = f"""
+WITH counts AS (SELECT * FROM ({WORD_COUNTS_BY_BOOK_SQL}) WHERE word <> ''),
+spread AS (SELECT word, count(*) AS b FROM counts GROUP BY word),
+scored AS (
+  SELECT book_id, word, n, n * ln((SELECT count(DISTINCT book_id) FROM book_lines)::DOUBLE / b) AS score
+  FROM counts JOIN spread USING (word)),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY book_id ORDER BY round(score, 6) DESC, n DESC, word) AS INTEGER) AS rank
+  FROM scored WHERE score > 0)
+SELECT book_id, rank, word, n, score FROM ranked WHERE rank <= 10
+"""
