@@ -127,3 +127,10 @@ def test_names_keep_last_and_first_and_quarantine_malformed(spark):
     names = {r.node_id: (r.name, r.first_listed_name, r.n_lines) for r in G.node_names(parsed.good).collect()}
     assert names == {3: ("BÉTA/X", "ALPHA", 2), 4: ("D", "D", 1)}
     assert sorted(r.line_no for r in parsed.quarantine.collect()) == [3, 4]
+
+
+def test_search_in_an_empty_graph_reaches_nothing(spark, small_graph):
+    empty = small_graph.limit(0)
+    assert P.search_ends(empty) == (None, None)
+    search = G.breadth_first_search(empty, None, target=None, stop_on_hit=True)
+    assert search.distances.count() == 0 and G.separation(search) == (None, 0)

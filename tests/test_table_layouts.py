@@ -3,7 +3,7 @@
 import pytest
 
 from batchlens.operators.sketches import tracked_items
-from batchlens.plans import graph, similarity, splits, streams, summaries
+from batchlens.plans import graph, similarity, splits, streams, summaries, weather, words
 from batchlens.sources.tables import TABLES, read_table
 
 STREAMS = ["customer_totals_stream", "word_counts_stream", "rating_histogram_stream", "item_popularity_stream", "station_extremes_stream"]
@@ -30,7 +30,7 @@ def test_streams_of_empty_tables_have_no_rows(spark, folders, job):
     assert getattr(streams, job)(spark, f"{folders}/empty").count() == 0
 
 
-@pytest.mark.parametrize("job", [splits.holdout_first_ten, splits.holdout_next_ten, splits.holdout_capped, splits.assign_folds, splits.kfold_split, similarity.similar_items, similarity.pairs_for_item, summaries.item_popularity, graph.node_name_lookup])
+@pytest.mark.parametrize("job", [splits.holdout_first_ten, splits.holdout_next_ten, splits.holdout_capped, splits.assign_folds, splits.kfold_split, similarity.similar_items, similarity.pairs_for_item, summaries.item_popularity, graph.node_name_lookup, graph.bfs_distances, similarity.similar_items_lookup, weather.station_record_days, words.distinctive_words_by_book])
 def test_empty_tables_give_no_rows(spark, folders, job):
     assert job(spark, f"{folders}/empty").count() == 0
 
