@@ -201,6 +201,31 @@ def breadth_first_search(
     return Search(_union(parts), rounds)
 
 
+def shortest_chain(adjacency: DataFrame, start: int | None, target: int | None, max_steps: int = 10) -> list[int]:
+    """The nodes of the shortest directed path from ``start`` to ``target``; empty without one of ``max_steps`` links.
+
+    Of equally short paths, the one with the smallest ids, compared from the start on.
+    A search backwards from the target gives each node its distance to it; the path
+    then takes the smallest neighbour that is one link nearer, so only one id per
+    link comes back to the driver.
+    """
+    if start is None or target is None:
+        return []
+    if start == target:
+        return [start]
+    edges = to_edges(adjacency)
+    backwards = edges.select(F.col("dst").alias("node_id"), F.array("src").alias("neighbors"))
+    search = breadth_first_search(backwards, target, max_steps, target=start, stop_on_hit=True)
+    if search.first_hit is None:
+        return []
+    chain = [start]
+    for left in reversed(range(search.first_hit.round)):
+        nearer = search.distances.where(F.col("distance") == left).select(F.col("node_id").alias("dst"))
+        nexts = edges.where(F.col("src") == F.lit(chain[-1]).cast("long")).join(nearer, "dst", "left_semi")
+        chain.append(nexts.agg(F.min("dst")).first()[0])
+    return chain
+
+
 def expand_frontier(frontier: DataFrame, edges: DataFrame, broadcast: bool = True,
                     hubs: DataFrame | None = None) -> DataFrame:
     """``(dst, mult)``: nodes one edge away from the frontier, with the number of edges reaching each.

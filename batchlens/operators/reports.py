@@ -1,15 +1,19 @@
 """Human-readable report lines for the job results.
 
-Each function returns ``(value)`` text lines in reading order; writing them with
-:func:`batchlens.sources.writers.write_lines` keeps that order across part
-files, since Spark writes a sorted DataFrame's partitions in sequence.
+Each function returns ``(value)`` text lines in reading order, or a listing: a
+``line`` per row beside its number and fields.  Written with
+:func:`batchlens.sources.writers.write_lines` or ``write_listing``, the lines keep
+their order across part files, since Spark writes a sorted DataFrame's partitions
+in sequence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchlens.operators.ranking import row_number_by
+
 
 def _lines(df: DataFrame, line: Column, *order: Column | str) -> DataFrame:
     return df.orderBy(*order).select(line.alias("value"))
@@ -28,10 +32,22 @@ def mean_friends_report(means: DataFrame) -> DataFrame:
 
 
 def customer_totals_report(totals: DataFrame) -> DataFrame:
-    """``customer 07: 123.40``, smallest total first, totals to two decimals."""
-    line = F.format_string("customer %s: %s", F.col("customer_id"),
-                           F.when(F.col("total").isNull(), F.lit("no amount")).otherwise(F.format_string("%.2f", F.col("total"))))
-    return _lines(totals, line, "total", "customer_id")
+    """``(position, customer_id, total_text, line)``: smallest total first, customers without one last.
+
+    ``line`` reads ``customer 07: 123.40``.
+    """
+    text = F.col("total").cast("decimal(38,2)").cast("string")
+    shown = totals.select("customer_id", "total", F.col("total").isNull().alias("_none"), text.alias("total_text"))
+    numbered = row_number_by(shown, ["_none", "total", "customer_id"], name="position")
+    line = F.concat(F.lit("customer "), "customer_id", F.lit(": "), F.coalesce("total_text", F.lit("no amount")))
+    return numbered.select("position", "customer_id", "total_text", line.alias("line"))
+
+
+def item_popularity_report(popularity: DataFrame) -> DataFrame:
+    """``(position, item_id, title, n, line)``: least rated first; ``line`` reads ``TITLE: 12 ratings``."""
+    numbered = row_number_by(popularity, ["n", "item_id"], name="position")
+    line = F.format_string("%s: %d ratings", "title", "n")
+    return numbered.select("position", "item_id", "title", "n", line.alias("line"))
 
 
 def station_report(extremes: DataFrame, value_col: str) -> DataFrame:
@@ -77,19 +93,24 @@ def progress_report(progress: DataFrame) -> DataFrame:
     return _lines(progress, F.format_string("round %d: %d records", F.col("round"), F.col("records")), "round")
 
 
-def similar_items_report(target_title: str, rows: DataFrame, title: str = "title") -> DataFrame:
-    """Text lines: a heading with the target's title, then one line per similar item, best first."""
+def chain_report(chain: DataFrame) -> DataFrame:
+    """``3 steps: A > B > C > D`` for a chain of nodes, an unnamed one shown by its id; no line without a chain."""
+    shown = F.coalesce("name", F.col("node_id").cast("string"))
+    links = chain.agg(F.array_sort(F.collect_list(F.struct("step", shown.alias("name")))).alias("_c")).where(F.size("_c") > 0)
+    return links.select(F.format_string("%d steps: %s", F.size("_c") - 1, F.array_join("_c.name", " > ")).alias("value"))
+
+
+def similar_items_report(item_id: int, title: str, rows: DataFrame) -> DataFrame:
+    """``(line_no, item_id, title, score, support, line)``: a heading for the item, then its similar items, best first.
+
+    ``rows`` are the few that :func:`batchlens.operators.similarity.similar_items` returns.
+    """
+    best = Window.orderBy(F.desc("score"), F.desc("support"), F.asc("item_id"))
+    line = F.format_string("%s: similarity %s over %d shared ratings", "title", F.col("score").cast("string"), "support")
+    body = rows.select((F.row_number().over(best) + 1).alias("line_no"), "item_id", "title", "score", "support",
+                       line.alias("line"))
     heading = rows.sparkSession.createDataFrame(
-        [(0, None, None, None, f"Top similar items for {target_title}")],
-        "_o int, _score double, _support bigint, _id bigint, value string",
-    )
-    body = rows.select(
-        F.lit(1).alias("_o"),
-        F.col("score").alias("_score"),
-        F.col("support").alias("_support"),
-        F.col("item_id").alias("_id"),
-        F.format_string("item: %s\tscore: %s\tstrength: %d", F.col(title), F.col("score").cast("string"),
-                        F.col("support")).alias("value"),
+        [(1, item_id, title, None, None, f"Items like {title}")],
+        "line_no int, item_id bigint, title string, score double, support bigint, line string",
     )
-    ordered = heading.unionByName(body).orderBy("_o", F.desc("_score"), F.desc("_support"), "_id")
-    return ordered.select("value")
+    return heading.unionByName(body).orderBy("line_no")

@@ -31,14 +31,14 @@ class Loaded:
     quarantine: DataFrame
 
 
-def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8", line_sep: str | None = None) -> DataFrame:
     """``(value)``: one row per line of the text files at ``path``, line breaks removed.
 
-    ``\\n``, ``\\r\\n`` and ``\\r`` all end a line.  The text source decodes
-    UTF-8 only; for another charset the raw bytes of each line are decoded
-    here.
+    ``\\n``, ``\\r\\n`` and ``\\r`` all end a line, or ``line_sep`` alone if given.
+    The text source decodes UTF-8 only; for another charset the raw bytes of each
+    line are decoded here.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep=line_sep).select("value")
     if encoding.upper().replace("_", "-") in ("UTF-8", "UTF8"):
         return lines
     return lines.select(F.decode(F.col("value").cast("binary"), encoding).alias("value"))

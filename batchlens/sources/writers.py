@@ -41,6 +41,6 @@ def write_lines(lines: DataFrame, path: str, encoding: str = "UTF-8", line_sep:
     )
 
 
-def format_report(df: DataFrame, template: str, *cols: str) -> DataFrame:
-    """``(value)``: one formatted text line per row, e.g. ``"%s: %.2f"``."""
-    return df.select(F.format_string(template, *[F.col(c) for c in cols]).alias("value"))
+def write_listing(listing: DataFrame, path: str, number: str, line: str = "line") -> None:
+    """Writes the ``line`` column as text into the new folder ``path``, in the order of ``number``."""
+    write_lines(listing.orderBy(number).select(line), path)

@@ -11,8 +11,10 @@ def lines(df):
 def test_reports_are_ordered_and_rounded(spark):
     # made-up customers, ages and stations for the test
     totals = spark.createDataFrame([("7", 0.3), ("07", 5.0), ("9", None), ("8", 1234.5)], "customer_id string, total double")
-    assert lines(R.customer_totals_report(totals)) == [
-        "customer 9: no amount", "customer 7: 0.30", "customer 07: 5.00", "customer 8: 1234.50"]
+    listed = R.customer_totals_report(totals).orderBy("position").collect()
+    assert [r.line for r in listed] == [
+        "customer 7: 0.30", "customer 07: 5.00", "customer 8: 1234.50", "customer 9: no amount"]
+    assert [r.position for r in listed] == [1, 2, 3, 4]
     means = spark.createDataFrame([(21, 4), (20, 2)], "age long, avg_friends long")
     assert lines(R.mean_friends_report(means)) == ["age 20: 2 friends on average", "age 21: 4 friends on average"]
     minima = spark.createDataFrame([("Y", 14.0), ("X", 22.999)], "station_id string, min_temp_f double")
@@ -44,17 +46,20 @@ def test_similar_items_report_lists_best_first(spark):
     # made-up titles for the test
     rows = spark.createDataFrame([(2, "Two", 0.98, 60), (3, "Three", 0.99, 55)],
                                  "item_id long, title string, score double, support long")
-    got = lines(R.similar_items_report("One (1990)", rows))
-    assert got[0] == "Top similar items for One (1990)"
-    assert got[1].startswith("item: Three\tscore: 0.99") and got[2].endswith("strength: 60")
+    got = [tuple(r) for r in R.similar_items_report(1, "One (1990)", rows).collect()]
+    assert got == [
+        (1, 1, "One (1990)", None, None, "Items like One (1990)"),
+        (2, 3, "Three", 0.99, 55, "Three: similarity 0.99 over 55 shared ratings"),
+        (3, 2, "Two", 0.98, 60, "Two: similarity 0.98 over 60 shared ratings"),
+    ]
 
 
 def test_reports_over_job_results_keep_every_row_in_order(spark, sf001):
     from batchlens.plans import summaries, words
 
     totals = summaries.customer_totals(spark, sf001)
-    report = lines(R.customer_totals_report(totals))
-    ordered = [r.customer_id for r in totals.collect()]
+    report = [r.line for r in R.customer_totals_report(totals).orderBy("position").collect()]
+    ordered = [r.customer_id for r in sorted(totals.collect(), key=lambda r: (r.total is None, r.total or 0, r.customer_id))]
     assert len(report) == len(ordered)
     assert [line.split(":")[0].removeprefix("customer ") for line in report] == ordered
     counts = words.word_counts(spark, sf001)

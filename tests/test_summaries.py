@@ -15,6 +15,7 @@ JOBS = [
     "top_ages_ranks_2_to_10",
     "customer_totals",
     "top_spenders",
+    "customer_totals_listing",
     "mean_rating_by_item",
     "user_activity",
 ]
