@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchlens.session import shuffle_partitions
+
 # Spark's frequent-items sketch tracks at most this many items.
 MAX_TRACKED = 1_000_000
 
@@ -27,15 +29,20 @@ def tracked_items(eps: float, k: int) -> int:
 def approx_top(df: DataFrame, key: str, k: int, eps: float) -> DataFrame:
     """``(rank, key, n)``: the k keys with the largest estimated counts.
 
-    One pass with a mergeable frequent-items sketch per task, merged in a single
-    small aggregate: memory is fixed by ``eps``, not by the number of keys.  Each
+    One pass with a mergeable frequent-items sketch per task.  The sketches are merged
+    in groups and then together, so no task receives one from every input task, and
+    memory is fixed by ``eps``, not by the number of keys.  Each
     estimate is within ``eps * N`` of the true count, so a key whose count beats
     the k-th largest by more than ``2 * eps * N`` is always returned.  Ties in
     the estimate go to the smaller key.
     """
     width = tracked_items(eps, k)
-    sketch = df.agg(F.expr(f"approx_top_k(`{key}`, {2 * k}, {width})").alias("_top"))
-    top = sketch.select(F.explode("_top").alias("_e")).select(
+    groups = shuffle_partitions(df.sparkSession)
+    rows = df.select(key, (F.spark_partition_id() % groups).alias("_group"))
+    merged = rows.groupBy("_group").agg(F.expr(f"approx_top_k_accumulate(`{key}`, {width})").alias("_sketch"))
+    # grouped, so that no rows give no sketch: an empty merge has no item type
+    sketch = merged.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(_sketch, {width})").alias("_sketch"))
+    top = sketch.select(F.expr(f"approx_top_k_estimate(_sketch, {2 * k})").alias("_top")).select(F.explode("_top").alias("_e")).select(
         F.col("_e.item").alias(key), F.col("_e.count").alias("n")
     )
     ranked = top.orderBy(F.desc("n"), F.asc(key)).limit(k)

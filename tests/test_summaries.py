@@ -101,3 +101,11 @@ def test_every_job_states_its_purpose():
 
     missing = [name for name, fn in jobs().items() if not (fn.__doc__ or "").strip()]
     assert not missing
+
+
+def test_approximate_top_of_few_or_no_rows(spark):
+    rows = spark.range(0, 3000, 1, 40).selectExpr("IF(id % 3 = 0, 7, id) AS item_id")
+    top = S.approx_most_rated_items(rows, k=1)
+    assert [(r.rank, r.item_id) for r in top.collect()] == [(1, 7)]
+    assert S.approx_most_rated_items(rows.where("item_id < 0")).collect() == []
+    assert S.approx_most_rated_items(rows.selectExpr("IF(item_id < 0, item_id, NULL) AS item_id")).count() <= 1
