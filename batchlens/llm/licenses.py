@@ -1,6 +1,6 @@
 """Licence scans by sentences.
 
-A text that speaks of licences is cut into sentences.  Each sentence is normalised and
+A text with a licence sentence is cut into sentences.  Each sentence is normalised and
 mapped to the identifier of the licence sentence it is, and the identifiers, in text
 order, are matched against ordered licence rules.  A rule takes the sentences it
 matches, so that a full licence text is not also reported as a short notice.
@@ -13,12 +13,21 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.quality_rules import let
 
-#: A text without any of these words holds no licence sentence.
-KEYWORDS = r"(?i)licen[sc]e|redistribut|permission|warrant|public domain"
+#: Between two sentences.  A licence's name stays with its version, and an SPDX tag is a sentence of its own.
+BREAKS = "|".join(
+    (
+        r"(?i)(?<=[.!?])(?<!\bv\.)\s+",
+        r"(?<=[:;])(?<!(?:licen[sc]e|identifier|under):)\s+(?!\W*(?:either\W+)?(?:version|v)\W*\d)",
+        r"\s+(?=spdx-license-identifier:)",
+        r"\n(?<=spdx-license-identifier:[^\n]{0,200}\n)\s*",
+    )
+)
+
+#: Between two licences of one SPDX tag.
+SPDX_OPERATORS = r"\s(?:OR|AND)\s+(?<=SPDX-License-Identifier:[^\n]{0,200})"
 
 #: Licence sentences, normalised to lower-case words with single spaces, by identifier.  The first that occurs in a sentence names it.
 SENTENCES = {
-    "spdx": r"spdx license identifier ",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies",
     "isc-grant": r"permission to use copy modify and or distribute this software for any purpose",
@@ -28,14 +37,14 @@ SENTENCES = {
     "bsd-binary": r"redistributions in binary form must reproduce",
     "bsd-endorse": r"neither the names? of .* may be used to endorse or promote products",
     "apache-2.0-link": r"you may obtain a copy of the license at",
-    "apache-2.0": r"apache license,? version 2(\.0)?|apache 2(\.0)? license",
-    "agpl-3.0": r"gnu affero general public license.*(version|v) ?3",
-    "lgpl-3.0": r"gnu lesser general public license.*(version|v) ?3",
-    "lgpl-2.1": r"gnu lesser general public license.*(version|v) ?2\.1",
-    "gpl-3.0": r"gnu general public license.*(version|v) ?3",
-    "gpl-2.0": r"gnu general public license.*(version|v) ?2",
+    "apache-2.0": r"apache license,? version 2(\.0)?|apache 2(\.0)? license|(license|under|identifier)( the)? apache 2(\.0)?\b",
+    "agpl-3.0": r"gnu affero general public license.*(version|v) ?3|\bagpl ?v?3",
+    "lgpl-3.0": r"gnu lesser general public license.*(version|v) ?3|\blgpl ?v?3",
+    "lgpl-2.1": r"gnu lesser general public license.*(version|v) ?2\.1|\blgpl ?v?2\.1",
+    "gpl-3.0": r"gnu general public license.*(version|v) ?3|\bgpl ?v?3",
+    "gpl-2.0": r"gnu general public license.*(version|v) ?2|\bgpl ?v?2",
     "gpl": r"gnu general public license",
-    "mpl-2.0": r"mozilla public license.*(version|v)? ?2\.0",
+    "mpl-2.0": r"mozilla public license.*(version|v)? ?2\.0|\bmpl ?v?2\.0",
     "cc-by-nc-nd-4.0": r"cc by nc nd 4\.0|creative commons attribution noncommercial noderivatives 4\.0",
     "cc-by-nc-sa-4.0": r"cc by nc sa 4\.0|creative commons attribution noncommercial sharealike 4\.0",
     "cc-by-nc-4.0": r"cc by nc 4\.0|creative commons attribution noncommercial 4\.0",
@@ -43,11 +52,21 @@ SENTENCES = {
     "cc-by-sa-4.0": r"cc by sa 4\.0|creative commons attribution sharealike 4\.0",
     "cc-by-4.0": r"cc by 4\.0|creative commons attribution 4\.0",
     "cc0-1.0": r"cc0 1\.0|dedicated to the public domain",
-    "mit": r"\bmit license|license[ds]? (under )?(the )?mit\b",
+    "mit": r"\bmit license|(licen[sc]e[ds]?|released|identifier) (under )?(the )?mit\b",
+    "isc": r"\bisc license|(under|identifier)( the)? isc\b",
+    "bsd-3-clause": r"bsd 3 clause|3 clause bsd",
+    "bsd-2-clause": r"bsd 2 clause|2 clause bsd",
     "bsd": r"\bbsd (style )?license",
+    "spdx": r"spdx license identifier",
     "licence-word": r"licen[sc]ed? under|released under|terms of the .*licen[sc]e|all rights reserved",
 }
 
+#: Any licence sentence, in a normalised text.
+ANY_SENTENCE = "|".join(SENTENCES.values())
+
+#: Every licence sentence has one of these before it is normalised, so other texts need no closer look.
+KEYWORDS = r"(?i)licen[sc]e|permission|provided|redistribut|endorse|apache|gpl|mpl|cc0|cc[^a-z0-9]+by|commons|dedicated|released|reserved|identifier|bsd|[^a-z0-9]isc"
+
 #: Licences by the sentences that make them up, in text order; an earlier rule takes its sentences first.
 RULES = (
     ("MIT", "mit-grant,(mit-notice,)?(as-is,)?"),
@@ -70,15 +89,22 @@ RULES = (
     ("CC-BY-4.0", "cc-by-4.0,"),
     ("CC0-1.0", "cc0-1.0,"),
     ("MIT", "mit,"),
+    ("ISC", "isc,"),
+    ("BSD-3-Clause", "bsd-3-clause,"),
+    ("BSD-2-Clause", "bsd-2-clause,"),
     ("BSD", "bsd,"),
     ("unknown", "(spdx|licence-word),"),
 )
 
 
+def normalised(text: Column) -> Column:
+    """Lower-case words with single spaces; line breaks, comment marks and points outside numbers count as spaces."""
+    return F.trim(F.regexp_replace(F.lower(text), r"(?:[^a-z0-9.]|\.(?![0-9]))+", " "))
+
+
 def sentences(text: Column) -> Column:
-    """The sentences of a text that speak of licences, normalised; line breaks and comment marks count as spaces."""
-    parts = F.filter(F.split(text, r"(?<=[.!?:;])\s+"), lambda s: s.rlike(KEYWORDS + "|(?i)provided|apache|released under"))
-    return F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^a-z0-9.]+|\.(?![0-9])", " ")))
+    """The sentences of a text, normalised; a tag with several licences gives one for each."""
+    return F.transform(F.split(F.regexp_replace(text, SPDX_OPERATORS, " SPDX-License-Identifier: "), BREAKS), normalised)
 
 
 def sentence_id(sentence: Column) -> Column:
@@ -112,6 +138,6 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     """
     none = F.array().cast("array<string>")
     text = F.col("text")
-    found = F.when(text.rlike(KEYWORDS), let(sentences(text), lambda s: F.array_compact(F.transform(s, sentence_id)))).otherwise(none)
+    found = F.when(text.rlike(KEYWORDS) & normalised(text).rlike(ANY_SENTENCE), let(sentences(text), lambda s: F.array_compact(F.transform(s, sentence_id)))).otherwise(none)
     scanned = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).select("doc_id", let(found, lambda ids: F.struct(F.when(F.size(ids) > 0, licenses_of(ids)).otherwise(none).alias("licenses"), ids.alias("sentence_ids"))).alias("scan"))
     return scanned.select("doc_id", "scan.*")

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import zlib
 from base64 import b32encode
 from pathlib import Path
@@ -9,6 +10,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 import sentencepiece
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -130,6 +133,54 @@ def test_license_rules_take_the_full_text_first(spark):
     assert found == {1: ["MIT"], 2: ["Apache-2.0"], 3: [], 4: [], 5: ["CC-BY-NC-4.0", "MIT"], 6: ["unknown"]}
 
 
+GNU_HEADER = "This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as published by\n * the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version."
+BSD_TEXT = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n* Redistributions of source code must retain the above copyright notice.\n* Redistributions in binary form must reproduce the above copyright notice.\n"
+NOTICES = {
+    "All rights reserved.": ["unknown"],
+    "Text: CC BY 4.0": ["CC-BY-4.0"],
+    "CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+    "CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+    "CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+    "CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+    "CC BY-NC-ND 4.0": ["CC-BY-NC-ND-4.0"],
+    "CC0 1.0": ["CC0-1.0"],
+    "Released under MIT": ["MIT"],
+    "License: MIT": ["MIT"],
+    "// SPDX-License-Identifier: MIT\n\nint main() calls the GNU General Public License": ["GPL", "MIT"],
+    "SPDX-License-Identifier: (MIT OR Apache-2.0)": ["Apache-2.0", "MIT"],
+    "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+    "SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+    "SPDX-License-Identifier: BSD-2-Clause": ["BSD-2-Clause"],
+    "SPDX-License-Identifier: ISC": ["ISC"],
+    "SPDX-License-Identifier: Zlib": ["unknown"],
+    "This file is under the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+    "A BSD-style license.": ["BSD"],
+    "See the GNU General Public License.": ["GPL"],
+    "GNU General Public License v. 3": ["GPL-3.0"],
+    GNU_HEADER.format("", 3): ["GPL-3.0"],
+    GNU_HEADER.format("", 2): ["GPL-2.0"],
+    GNU_HEADER.format("Affero ", 3): ["AGPL-3.0"],
+    GNU_HEADER.format("Lesser ", 3): ["LGPL-3.0"],
+    GNU_HEADER.format("Lesser ", 2.1): ["LGPL-2.1"],
+    BSD_TEXT: ["BSD-2-Clause"],
+    BSD_TEXT + "* Neither the name of the author nor the names of contributors may be used to endorse or promote products.": ["BSD-3-Clause"],
+    "Permission to use, copy, modify, and/or distribute this software for any purpose is hereby granted.": ["ISC"],
+    "Two words: none; version 3 of a plain text.": [],
+}
+
+
+def test_every_license_is_found_by_a_usual_notice(spark):
+    found = {r.doc_id: r.licenses for r in licenses.scan(spark.createDataFrame([(t, t) for t in NOTICES], "doc_id string, text string")).collect()}
+    assert found == NOTICES
+    assert {name for names in NOTICES.values() for name in names} == {name for name, _ in licenses.RULES}
+
+
+@given(st.data())
+def test_every_license_sentence_has_a_keyword(data):
+    pattern = data.draw(st.sampled_from([*licenses.SENTENCES.values()]))
+    assert re.search(licenses.KEYWORDS, data.draw(st.from_regex(pattern)))
+
+
 def test_url_rules_by_longest_match(spark):
     rules = spark.createDataFrame([("net/", "block"), ("example.net/en/", "allow")], "rule string, verdict string")
     urls = ["http://A.Example.NET/en/1?x", "http://example.net/de", "https://net", "http://planet/", "no url", None, "x://org/en/"]
