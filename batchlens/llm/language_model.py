@@ -4,7 +4,8 @@ The vocabulary is open and far too large for one softmax, so the output is facto
 into classes: the most frequent words are classes of their own, the others fall into
 classes by their last two letters.  The probability of a word is that of its class,
 given all words before it, times the word's share of its class.  The recurrent network
-predicts the class.  The shares come from counts over all training documents, which
+predicts the class.  It learns from every training document: tasks train on the documents
+they read, and their weights are averaged between rounds.  The shares come from counts over all training documents, which
 stay in a distributed table: only the most frequent words go to every task, and the
 rest of each document's words find their counts by a join.
 
@@ -16,7 +17,7 @@ seen next: 1 / (count of the class + its distinct words + 1).
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,11 +34,23 @@ TOP_WORDS = 128
 TOP_ENDINGS = 110
 FREQUENT_WORDS = 100_000
 
-# The network is fitted on so many documents at most; the counts cover all.
-NETWORK_DOCUMENTS = 2_000
 HIDDEN = 32
 WINDOW = 32
 
+# Streams of text that the network reads side by side, and tokens that a task lays out in them at a time.
+STREAMS = 128
+LAID_OUT_TOKENS = 1_000_000
+# Predictions whose chances fit a processor's cache together.
+CACHED_ROWS = 512
+
+# A task trains on this many tokens at least; a corpus with fewer is read again until it gave as many.
+TASK_TOKENS = 2_000_000
+# The documents are dealt into so many shares; each round ends before one of these.  A short first round keeps the tasks together.
+SHARES = 16
+ROUND_ENDS = (1, 4, 9, 16)
+# Tasks that add up weights before the driver does.
+ADDING_TASKS = 16
+
 # Distinct words a task keeps, and documents it scores side by side.
 CACHED_WORDS = 300_000
 BATCH_DOCUMENTS = 4_000
@@ -206,59 +219,134 @@ class GatedNetwork:
             sums += np.bincount(np.concatenate(owners), (picked - np.log(total)) / np.log(10), len(texts))
         return sums
 
-    def train(self, texts: Sequence[np.ndarray], streams: int = 32, updates: int = 1_200, rate: float = 0.004) -> None:
-        """Truncated backpropagation over windows of parallel streams of text; each stream carries its state on."""
-        flat = np.concatenate([[0], *texts]).astype(np.int64)
-        length = max(1, (len(flat) - 1) // streams)
-        streams = min(streams, (len(flat) - 1) // length) if len(flat) > 1 else 0
-        if not streams:
-            return
-        reads = flat[: streams * length].reshape(streams, length)
-        nexts = flat[1 : streams * length + 1].reshape(streams, length)
-        weights = [self.inputs, self.recurrent, self.output, self.bias]
+    def weights(self) -> list[np.ndarray]:
+        return [self.inputs, self.recurrent, self.output, self.bias]
+
+    def train(self, texts: Iterable[np.ndarray], expected: int, paces: tuple[float, float] = (1.0, 0.0), passes: int = 1, rate: float = 0.008) -> int:
+        """Truncated backpropagation over every token of ``texts``; gives their number, of which ``expected`` is a guess.
+
+        Texts are laid out in parallel streams that carry their state on; the last one is
+        filled up from the start.  The pace goes from the first of ``paces`` to the second.
+        """
+        weights = self.weights()
         first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-        state, at = np.zeros((streams, self.recurrent.shape[0]), np.float32), 0
-        for update in range(1, updates + 1):
-            if at >= length:
-                state, at = np.zeros_like(state), 0
-            window = slice(at, at + WINDOW)
-            at += WINDOW
-            gradients, state = self._gradients(state, reads[:, window].T, nexts[:, window].T)
-            pace = rate * (1 - update / (updates + 1))
-            for w, g, m, v in zip(weights, gradients, first, second, strict=True):
-                np.clip(g, -1, 1, out=g)
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w -= pace * (m / (1 - 0.9**update)) / (np.sqrt(v / (1 - 0.99**update)) + 1e-7)
+        update = seen = 0
+        for flat in _laid_out(texts):
+            length = -(-len(flat) // STREAMS)
+            nexts = np.resize(flat, (STREAMS, length))
+            reads = np.resize(np.roll(flat, 1), (STREAMS, length))  # the last token is an end token, and a text starts after one
+            for turn in range(passes):
+                state = np.zeros((STREAMS, self.recurrent.shape[0]), np.float32)
+                for at in range(0, length, WINDOW):
+                    window = slice(at, at + WINDOW)
+                    gradients, state = self._gradients(state, reads[:, window].T, nexts[:, window].T)
+                    update += 1
+                    done = min(1.0, (seen + len(flat) * (turn + at / length) / passes) / expected)
+                    pace = rate * (paces[0] + done * (paces[1] - paces[0]))
+                    for w, g, m, v in zip(weights, gradients, first, second, strict=True):
+                        np.clip(g, -1, 1, out=g)
+                        m += 0.1 * (g - m)
+                        v += 0.01 * (g * g - v)
+                        w -= pace * (m / (1 - 0.9**update)) / (np.sqrt(v / (1 - 0.99**update)) + 1e-7)
+            seen += len(flat)
+        return seen
 
     def _gradients(self, state: np.ndarray, reads: np.ndarray, nexts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Gradients of the mean loss over a window (steps by streams), and the state after it."""
+        inside = (reads != 0)[..., None].astype(self.output.dtype)  # a text's first prediction is made from an empty state
         kept = []
-        for read in reads:
-            before = state * (read != 0)[:, None]
+        for read, held in zip(reads, inside, strict=True):
+            before = state * held
             state, *parts = self.step(before, read)
-            # a text's first prediction is made from an empty state
-            state = state * (read != 0)[:, None]
+            state = state * held
             kept.append((before, state, *parts))
-        states = np.stack([k[1] for k in kept])
-        logits = states @ self.output + self.bias
-        chances = np.exp(logits - logits.max(axis=2, keepdims=True))
-        chances /= chances.sum(axis=2, keepdims=True)
-        np.put_along_axis(chances, nexts[..., None], np.take_along_axis(chances, nexts[..., None], 2) - 1, 2)
-        chances /= nexts.size
-        n, classes = self.output.shape
-        output = states.reshape(-1, n).T @ chances.reshape(-1, classes)
-        below = chances @ self.output.T
-        inputs, recurrent, carried = np.zeros_like(self.inputs), np.zeros_like(self.recurrent), np.zeros_like(state)
-        for read, (before, _, update, reset, fresh, back), own in zip(reads[::-1], kept[::-1], below[::-1], strict=True):
-            total = (own + carried) * (read != 0)[:, None]
-            d_fresh = total * update * (1 - fresh**2)
-            d_gates = np.concatenate([total * (fresh - before) * update * (1 - update), d_fresh * back * reset * (1 - reset)], axis=1)
-            d_back = np.concatenate([d_gates, d_fresh * reset], axis=1)
-            np.add.at(inputs, read, np.concatenate([d_gates, d_fresh], axis=1))
-            recurrent += before.T @ d_back
-            carried = (total * (1 - update) + d_back @ self.recurrent.T) * (read != 0)[:, None]
-        return [inputs, recurrent, output, chances.sum(axis=(0, 1))], state
+        before, states, update, reset, fresh, back = map(np.stack, zip(*kept, strict=True))
+        n = states.shape[2]
+        flat, wanted = states.reshape(-1, n), nexts.ravel()
+        output, bias, below = np.zeros_like(self.output), np.zeros_like(self.bias), np.empty_like(flat)
+        for at in range(0, len(flat), CACHED_ROWS):
+            own = flat[at : at + CACHED_ROWS]
+            chances = own @ self.output
+            chances += self.bias
+            chances -= chances.max(axis=1, keepdims=True)
+            np.exp(chances, out=chances)
+            chances *= 1 / (chances.sum(axis=1, keepdims=True) * nexts.size)
+            chances[np.arange(len(own)), wanted[at : at + CACHED_ROWS]] -= 1 / nexts.size
+            output += own.T @ chances
+            bias += chances.sum(axis=0)
+            below[at : at + CACHED_ROWS] = chances @ self.output.T
+        # what a change of the state does to the update gate, the reset gate, the fresh state and what it takes from the old one
+        to_fresh = update * (1 - fresh**2)
+        slopes = np.concatenate([(fresh - before) * update * (1 - update), to_fresh * back * reset * (1 - reset), to_fresh * reset], axis=2)
+        stay, below, carried = 1 - update, below.reshape(states.shape), np.zeros_like(state)
+        totals, backward = np.empty_like(states), np.ascontiguousarray(self.recurrent.T)
+        for i in range(len(reads) - 1, -1, -1):
+            total = totals[i] = (below[i] + carried) * inside[i]
+            slopes[i].reshape(-1, 3, n)[...] *= total[:, None]
+            carried = (total * stay[i] + slopes[i] @ backward) * inside[i]
+        recurrent = before.reshape(-1, n).T @ slopes.reshape(-1, 3 * n)
+        slopes[..., 2 * n :] = totals * to_fresh
+        order = np.argsort(reads.ravel().astype(np.int16), kind="stable")
+        read = reads.ravel()[order]
+        starts = np.flatnonzero(np.diff(read, prepend=-1))
+        inputs = np.zeros_like(self.inputs)
+        inputs[read[starts]] = np.add.reduceat(slopes.reshape(-1, 3 * n)[order], starts)
+        return [inputs, recurrent, output, bias], state
+
+
+def _laid_out(texts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The texts joined, about LAID_OUT_TOKENS at a time."""
+    held, tokens = [], 0
+    for text in texts:
+        held.append(text)
+        tokens += len(text)
+        if tokens >= LAID_OUT_TOKENS:
+            yield np.concatenate(held)
+            held, tokens = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def fit_network(texts: DataFrame, classes: Classes) -> GatedNetwork:
+    """A network trained on every document of ``texts`` (doc_id, text).
+
+    Each round takes its share of the documents.  Tasks start from the same weights, and
+    their results are averaged by the tokens behind them.
+    """
+    known = texts.sparkSession.sparkContext.broadcast(classes)
+    tasks = max(1, classes.train_tokens // TASK_TOKENS)
+    passes = -(-TASK_TOKENS // max(1, classes.train_tokens))
+    network, start = GatedNetwork.new(len(classes.shares)), 0
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, total = 0, 0.0
+        for batch in batches:
+            for n, weights in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                tokens, total = tokens + n, total + np.frombuffer(weights.as_py())
+        if tokens:
+            yield pa.RecordBatch.from_pydict({"tokens": [tokens], "weights": [total.tobytes()]})
+
+    for end in ROUND_ENDS if tasks > 1 else (SHARES,):
+        expected = max(1, classes.train_tokens * (end - start) // SHARES // tasks)
+        paces = (1 - start / SHARES, 1 - end / SHARES)
+
+        def trained(batches: Iterator[pa.RecordBatch], network: GatedNetwork = network, expected: int = expected, paces: tuple[float, float] = paces) -> Iterator[pa.RecordBatch]:
+            table = WordTable(known.value)
+            texts = (table.classes[p] for batch in batches for begin in range(0, batch.num_rows, 100) for p in table.places(batch.column(0).slice(begin, 100).to_pylist()))
+            tokens = network.train(texts, expected, paces, passes)
+            if tokens:
+                weights = np.concatenate([w.ravel() for w in network.weights()]).astype(float) * tokens
+                yield pa.RecordBatch.from_pydict({"tokens": [tokens], "weights": [weights.tobytes()]})
+
+        share = F.pmod(F.xxhash64("doc_id"), F.lit(SHARES))
+        results = texts.where((share >= start) & (share < end)).select("text").coalesce(tasks).mapInArrow(trained, "tokens long, weights binary")
+        sums = results.repartition(ADDING_TASKS).mapInArrow(added, "tokens long, weights binary").collect()  # a row per adding task at most
+        if sums:
+            mean = sum(np.frombuffer(r["weights"]) for r in sums) / sum(r["tokens"] for r in sums)
+            cuts = np.cumsum([w.size for w in network.weights()])[:-1]
+            network = GatedNetwork(*(new.reshape(old.shape).astype(np.float32) for new, old in zip(np.split(mean, cuts), network.weights(), strict=True)))
+        start = end
+    return network
 
 
 def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -273,12 +361,7 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
     counts = saved(count_words(texts.select("text")), "word-counts")
     documents = texts.count()
     classes = Classes.build(counts, documents)
-    # an even share is picked where the documents lie, so few texts meet to be put in order
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, documents // NETWORK_DOCUMENTS))) == 0
-    sample = texts.where(share).orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(NETWORK_DOCUMENTS)
-    network = GatedNetwork.new(len(classes.shares))
-    table = WordTable(classes)
-    network.train([table.classes[p] for (text,) in sample.toLocalIterator() for p in table.places([text])])
+    network = fit_network(texts, classes)
     shared = docs.sparkSession.sparkContext.broadcast((classes, network))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

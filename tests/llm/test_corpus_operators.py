@@ -240,6 +240,15 @@ def test_language_model_counts_and_learns_order(spark):
     assert found[55].score > found[55].base_score / 3
 
 
+def test_network_learns_from_every_document(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TASK_TOKENS", 500)
+    texts = spark.createDataFrame([(i, f"word{i} " * 30) for i in range(100)], "doc_id long, text string").repartition(5)
+    classes = language_model.Classes.build(language_model.count_words(texts.select("text")), 100)
+    network, new = language_model.fit_network(texts, classes), language_model.GatedNetwork.new(len(classes.shares))
+    changed = (network.inputs != new.inputs).any(axis=1)
+    assert changed[1:101].all()  # class 0 is the end token, after which the network starts anew
+
+
 def test_network_gradients_are_right():
     network = language_model.GatedNetwork.new(5, 3)
     for name in ("inputs", "recurrent", "output", "bias"):
