@@ -35,7 +35,7 @@ TREES = 12
 # A node of up to so many documents is compared exhaustively; deeper than MAX_DEPTH any node is.
 SMALL_NODE = 4_096
 MAX_DEPTH = 6
-# Rows of one node, and documents of one group, that a task handles together.
+# Rows of one first-level node, and documents of one group, that a task handles together.
 NODE_ROWS = 200_000
 GROUP_DOCUMENTS = 4_000
 
@@ -169,6 +169,21 @@ def _branch(ids: np.ndarray, signatures: np.ndarray, similarity: float, agree: i
                 yield from _branch(ids[part], signatures[part], similarity, agree, rng, depth + 1)
 
 
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """(meeting, doc_id, signature) of ``nodes`` (node, doc_id, signature): who is compared in one task.
+
+    A node of over NODE_ROWS rows is dealt into parts, and every two parts meet in a
+    task of their own.
+    """
+    parts = F.ceil(F.col("count") / (NODE_ROWS // 2))
+    large = nodes.groupBy("node").count().where(F.col("count") > NODE_ROWS).select("node", parts.alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: other != F.col("part"))
+    pairs = F.transform(others, lambda other: F.xxhash64("node", F.least("part", other), F.greatest("part", other)))
+    dealt = nodes.join(F.broadcast(large), "node", "left").withColumn("part", part)
+    return dealt.select(F.explode(F.when(F.col("parts").isNull(), F.array("node")).otherwise(pairs)).alias("meeting"), "doc_id", "signature")
+
+
 def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
     """(a, b): documents of ``classes`` (doc_id, signature, nodes) that met in a node and look similar.
 
@@ -178,7 +193,7 @@ def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
     link_schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node in runs(batches, least=2, most=NODE_ROWS):
+        for node in runs(batches, least=2):
             ids = node.column(1).to_numpy()
             signatures = np.frombuffer(b"".join(node.column(2).to_pylist()), np.uint8).reshape(-1, TOKENS)
             rng = np.random.default_rng(node.column(0)[0].as_py() & (2**63 - 1))
@@ -187,7 +202,7 @@ def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], schema=link_schema)
 
     nodes = classes.select(F.explode("nodes").alias("node"), "doc_id", "signature")
-    return nodes.repartition("node").sortWithinPartitions("node").mapInArrow(linked, "a long, b long")
+    return _meetings(nodes).repartition("meeting").sortWithinPartitions("meeting").mapInArrow(linked, "a long, b long")
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:

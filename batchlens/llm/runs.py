@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 
 
-def runs(batches: Iterable[pa.RecordBatch], least: int = 1, most: int | None = None) -> Iterator[pa.Table]:
+def runs(batches: Iterable[pa.RecordBatch], least: int = 1) -> Iterator[pa.Table]:
     """Runs of rows with equal values in the first column, which is sorted and not null.
 
-    Runs of under ``least`` rows are left out.  A run of over ``most`` rows comes in parts.
+    Runs of under ``least`` rows are left out.
     """
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -22,9 +22,8 @@ def runs(batches: Iterable[pa.RecordBatch], least: int = 1, most: int | None = N
         if len(long):  # the first and the last run may go on in other batches
             long[0] = long[-1] = True
         for start, end in zip(starts[long].tolist(), ends[long].tolist(), strict=True):
-            rows = sum(b.num_rows for b in held)
-            if held and (held[0].column(0)[0].as_py() != keys[start] or most and rows >= most):
-                if rows >= least:
+            if held and held[0].column(0)[0].as_py() != keys[start]:
+                if sum(b.num_rows for b in held) >= least:
                     yield pa.Table.from_batches(held)
                 held = []
             held.append(batch.slice(start, end - start))

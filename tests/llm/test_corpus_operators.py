@@ -103,6 +103,20 @@ def test_large_groups_are_confirmed_in_parts(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+def test_all_documents_of_a_large_node_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_ROWS", 8)
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    signatures = np.random.default_rng(1).integers(0, 256, (30, near_duplicates.TOKENS), np.uint8)
+    classes = spark.createDataFrame([(i, bytearray(signatures[i % 30].tobytes()), [5]) for i in range(60)], "doc_id long, signature binary, nodes array<long>")
+    spark.conf.set(batch_rows, 4)
+    try:
+        found = near_duplicates.candidate_links(classes, 0.8).collect()
+    finally:
+        spark.conf.set(batch_rows, before)
+    assert {tuple(sorted(link)) for link in found} == {(i, i + 30) for i in range(30)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
