@@ -50,12 +50,6 @@ def item_popularity_report(popularity: DataFrame) -> DataFrame:
     return numbered.select("position", "item_id", "title", "n", line.alias("line"))
 
 
-def station_report(extremes: DataFrame, value_col: str) -> DataFrame:
-    """``S1: 23.00F``, one line per station, by station."""
-    line = F.format_string("%s: %.2fF", F.col("station_id"), F.col(value_col))
-    return _lines(extremes, line, "station_id")
-
-
 def station_extremes_report(extremes: DataFrame) -> DataFrame:
     """``(measure, station_id, temp_text, line)``: a line per lowest TMIN and per highest TMAX of a station."""
     each = extremes.selectExpr("station_id", "stack(2, 'TMIN', min_temp_f, 'TMAX', max_temp_f) AS (measure, temp_f)")
@@ -93,6 +87,14 @@ def progress_report(progress: DataFrame) -> DataFrame:
     return _lines(progress, F.format_string("round %d: %d records", F.col("round"), F.col("records")), "round")
 
 
+def fold_errors_report(errors: DataFrame) -> DataFrame:
+    """``fold 1: 0.5443 off, 0.6776 by user means``, one line per fold, then the mean over the folds."""
+    folds = errors.select("fold", "model_rmse", "baseline_rmse", F.format_string("fold %d", "fold").alias("of"))
+    mean = errors.agg(F.lit(None).cast("int").alias("fold"), F.avg("model_rmse").alias("model_rmse"), F.avg("baseline_rmse").alias("baseline_rmse"), F.lit("mean").alias("of"))
+    line = F.format_string("%s: %.4f off, %.4f by user means", "of", "model_rmse", "baseline_rmse")
+    return _lines(folds.unionByName(mean), line, F.asc_nulls_last("fold"))
+
+
 def chain_report(chain: DataFrame) -> DataFrame:
     """``3 steps: A > B > C > D`` for a chain of nodes, an unnamed one shown by its id; no line without a chain."""
     shown = F.coalesce("name", F.col("node_id").cast("string"))

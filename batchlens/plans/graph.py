@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchlens.operators import centrality as C
 from batchlens.operators import graph as G
+from batchlens.operators import reports as R
+from batchlens.operators.names import attach_names
 from batchlens.session import checkpoint_root
 from batchlens.sources.tables import read_table
+from batchlens.sources.writers import with_report
 
 
 def _adjacency(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,16 +57,16 @@ def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return G.degree_distribution(G.node_degrees(_adjacency(spark, folder)))
 
 
-def most_connected(spark: SparkSession, folder: str) -> DataFrame:
-    """The node with the most links and its last listed name."""
+def most_connected(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The node with the most links and its last listed name.  A text line goes to ``out``, if given."""
     names = G.node_names(_name_lines(spark, folder))
-    return G.most_connected(G.node_degrees(_adjacency(spark, folder)), names)
+    return with_report(G.most_connected(G.node_degrees(_adjacency(spark, folder)), names), R.connected_report, out)
 
 
-def least_connected(spark: SparkSession, folder: str) -> DataFrame:
-    """The node with the fewest links and its first listed name."""
+def least_connected(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The node with the fewest links and its first listed name.  A text line goes to ``out``, if given."""
     names = G.node_names(_name_lines(spark, folder))
-    return G.least_connected(G.node_degrees(_adjacency(spark, folder)), names)
+    return with_report(G.least_connected(G.node_degrees(_adjacency(spark, folder)), names), R.connected_report, out)
 
 
 def parse_node_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,23 +130,37 @@ def reachable_by_distance(spark: SparkSession, folder: str, start: int | None =
 
 
 def degrees_of_separation(
-    spark: SparkSession, folder: str, start: int | None = None, target: int | None = None, max_depth: int = 10
+    spark: SparkSession, folder: str, start: int | None = None, target: int | None = None, max_depth: int = 10,
+    out: str | None = None,
 ) -> DataFrame:
-    """``(degrees, hits)``: rounds needed to reach ``target`` and the edges that reach it then."""
+    """``(degrees, hits)``: rounds needed to reach ``target`` and the edges that reach it then.
+
+    A text line goes to ``out``, if given.
+    """
     search = _separation_search(_parsed_once(spark, folder), start, target, max_depth)
-    return spark.createDataFrame([G.separation(search)], "degrees int, hits bigint")
+    result = spark.createDataFrame([G.separation(search)], "degrees int, hits bigint")
+    return with_report(result, lambda found: R.separation_report(found, max_depth), out)
 
 
 def bfs_progress(
-    spark: SparkSession, folder: str, start: int | None = None, target: int | None = None, max_depth: int = 10
+    spark: SparkSession, folder: str, start: int | None = None, target: int | None = None, max_depth: int = 10,
+    out: str | None = None,
 ) -> DataFrame:
-    """Per round of the separation search: frontier, edges followed, records and hits."""
+    """Per round of the separation search: frontier, edges followed, records and hits.  Text lines go to ``out``, if given."""
     adjacency = _parsed_once(spark, folder)
     search = _separation_search(adjacency, start, target, max_depth)
     rows = G.progress_rows(search, adjacency, max_depth)
-    return spark.createDataFrame(
+    result = spark.createDataFrame(
         rows, "round int, frontier_nodes bigint, edges_followed bigint, records bigint, hits bigint"
     )
+    return with_report(result, R.progress_report, out)
+
+
+def node_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How influential each node is: links from influential nodes weigh more; with its last listed name."""
+    names = G.node_names(_name_lines(spark, folder)).select("node_id", "name")
+    named = attach_names(C.influence(_adjacency(spark, folder)), names, "node_id", "name", strict=False)
+    return named.select("node_id", "name", "influence")
 
 
 _PARSED = r"""

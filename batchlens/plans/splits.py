@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchlens.operators import rating_model
 from batchlens.operators import splits as X
+from batchlens.operators.reports import fold_errors_report
 from batchlens.session import checkpoint_root, scratch_path
 from batchlens.sources.tables import read_table
+from batchlens.sources.writers import with_report
 
 
 def _ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +65,15 @@ def kfold_split(spark: SparkSession, folder: str, k: int = 5, out: str | None =
     return write_kfold(sets, out or scratch_path(spark, "kfold"))
 
 
+def cross_validate_ratings(spark: SparkSession, folder: str, k: int = 5, out: str | None = None) -> DataFrame:
+    """How far a rating predictor is from the held-out ratings of each fold, beside the user's mean.
+
+    Text lines, one per fold and one with the mean error, go to ``out``, if given.
+    """
+    folds = X.assign_folds(_ratings(spark, folder), "rating_seq", k)
+    return with_report(rating_model.fold_errors(rating_model.predict_held_out(folds, k)), fold_errors_report, out)
+
+
 def export_split_files(spark: SparkSession, folder: str, out: str | None = None, k: int = 5) -> DataFrame:
     """Writes the k fold files and both holdouts as sorted tab-separated text into a new version folder of ``out``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from batchlens.operators import reports as R
 from batchlens.operators import weather as W
 from batchlens.sources.tables import read_table
+from batchlens.sources.writers import with_report
 
 
 def _obs(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,14 +29,14 @@ def max_by_station(spark: SparkSession, folder: str) -> DataFrame:
     return W.max_by_station(_obs(spark, folder))
 
 
-def coldest_reading(spark: SparkSession, folder: str) -> DataFrame:
-    """The coldest TMIN reading of the whole table."""
-    return W.coldest_reading(_obs(spark, folder))
+def coldest_reading(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The coldest TMIN reading of the whole table.  A text line goes to ``out``, if given."""
+    return with_report(W.coldest_reading(_obs(spark, folder)), R.reading_report, out)
 
 
-def hottest_reading(spark: SparkSession, folder: str) -> DataFrame:
-    """The hottest TMAX reading of the whole table."""
-    return W.hottest_reading(_obs(spark, folder))
+def hottest_reading(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The hottest TMAX reading of the whole table.  A text line goes to ``out``, if given."""
+    return with_report(W.hottest_reading(_obs(spark, folder)), R.reading_report, out)
 
 
 def station_extremes(spark: SparkSession, folder: str) -> DataFrame:

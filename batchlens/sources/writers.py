@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,13 @@ def write_lines(lines: DataFrame, path: str, encoding: str = "UTF-8", line_sep:
     )
 
 
+def with_report(result: DataFrame, report: Callable[[DataFrame], DataFrame], out: str | None) -> DataFrame:
+    """``result`` itself, after its report lines are written into the new folder ``out``, if given."""
+    if out:
+        write_lines(report(result), out)
+    return result
+
+
 def write_listing(listing: DataFrame, path: str, number: str, line: str = "line") -> None:
     """Writes the ``line`` column as text into the new folder ``path``, in the order of ``number``."""
     write_lines(listing.orderBy(number).select(line), path)

@@ -17,8 +17,6 @@ def test_reports_are_ordered_and_rounded(spark):
     assert [r.position for r in listed] == [1, 2, 3, 4]
     means = spark.createDataFrame([(21, 4), (20, 2)], "age long, avg_friends long")
     assert lines(R.mean_friends_report(means)) == ["age 20: 2 friends on average", "age 21: 4 friends on average"]
-    minima = spark.createDataFrame([("Y", 14.0), ("X", 22.999)], "station_id string, min_temp_f double")
-    assert lines(R.station_report(minima, "min_temp_f")) == ["X: 23.00F", "Y: 14.00F"]
     hist = spark.createDataFrame([(5.0, 2), (1.0, 1)], "rating double, n long")
     assert lines(R.rating_histogram_report(hist)) == ["1.0: 1 ratings", "5.0: 2 ratings"]
 
