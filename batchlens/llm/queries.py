@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm import language_model, licenses, near_duplicates, packing, quality_classifier, quality_rules, sentencepiece_codec, url_filter, warc
+from batchlens.llm import language_model, licenses, near_duplicates, packing, quality_classifier, quality_rules, sentencepiece_codec, url_filter, warc, whitening
 from batchlens.session import scratch_path
 from batchlens.sources.tables import read_table
 
@@ -95,3 +95,28 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 7) == 2
     scores = language_model.score(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """Every usable embedding on the corpus's largest components, a row for each.
+
+    Entries are rounded down to whole 1024ths, so that ``deviation``, the squared distance
+    from the mean times ``n`` squared, is exact; it is null beyond the range of a long.
+    """
+    rows = whitening.clean_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    rows = rows.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * 1024).cast("double")))
+    model = whitening.fit(rows, components)
+    found = len(model.variances)
+    if not found:
+        return rows.limit(0).selectExpr("vec_id", "0 AS component", "0L AS n", "0L AS deviation", "0D AS whitened", "0D AS explained", "0D AS identity_error")
+
+    def square(x: Column, total: Column) -> Column:
+        away = F.try_subtract(F.try_multiply(F.lit(model.n).cast("long"), x.cast("long")), total)
+        return F.try_multiply(away, away)
+
+    sums = F.array(*(F.lit(int(s)).cast("long") for s in model.sums))
+    deviation = F.aggregate(F.zip_with("embedding", sums, square), F.lit(0).cast("long"), F.try_add)
+    error = whitening.identity_error(rows.select(model.whiten(F.col("embedding"))), found)
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    placed = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(model.whiten(F.col("embedding"))).alias("at", "whitened"))
+    return placed.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
