@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm import language_model, licenses, near_duplicates, packing, quality_classifier, quality_rules, sentencepiece_codec, url_filter, warc, whitening
+from batchlens.llm import language_id, language_model, licenses, near_duplicates, packing, quality_classifier, quality_rules, sentencepiece_codec, url_filter, warc, whitening
 from batchlens.session import scratch_path
 from batchlens.sources.tables import read_table
 
@@ -120,3 +120,12 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 8) -
     explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
     placed = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(model.whiten(F.col("embedding"))).alias("at", "whitened"))
     return placed.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language by its text; ``held_out`` marks the third whose languages the model never saw."""
+    docs = read_table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    trees = language_id.train(language_id.training_rows(docs.where(~held_out)))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), trees).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
