@@ -4,7 +4,7 @@ The vocabulary is open and far too large for one softmax, so the output is facto
 into classes: the most frequent words are classes of their own, the others fall into
 classes by their last two letters.  The probability of a word is that of its class,
 given all words before it, times the word's share of its class.  The recurrent network
-predicts the class.  It learns from every training document: tasks train on the documents
+predicts the class, first its group of classes, then the class inside it.  It learns from every training document: tasks train on the documents
 they read, and their weights are averaged between rounds.  The shares come from counts over all training documents, which
 stay in a distributed table: only the most frequent words go to every task, and the
 rest of each document's words find their counts by a join.
@@ -40,8 +40,8 @@ WINDOW = 32
 # Streams of text that the network reads side by side, and tokens that a task lays out in them at a time.
 STREAMS = 128
 LAID_OUT_TOKENS = 1_000_000
-# Predictions whose chances fit a processor's cache together.
-CACHED_ROWS = 512
+# Classes that are predicted together, once their group is.
+GROUP_CLASSES = 16
 
 # A task trains on this many tokens at least; a corpus with fewer is read again until it gave as many.
 TASK_TOKENS = 2_000_000
@@ -161,15 +161,28 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
+def _chances(logits: np.ndarray) -> np.ndarray:
+    """The softmax of each row, in place."""
+    if len(logits):
+        logits -= logits.max(axis=1, keepdims=True)
+        np.exp(logits, out=logits)
+        logits *= 1 / logits.sum(axis=1, keepdims=True)
+    return logits
+
+
 @dataclass
 class GatedNetwork:
     """A gated recurrent unit that reads a class and predicts the next; ``inputs`` has a row per class.
 
-    The state is empty before a text, and the end token empties it again.
+    The state is empty before a text, and the end token empties it again.  A prediction
+    has two steps, each with its own softmax: the group of the class, by ``groups``, and the
+    class inside it, by the group's part of ``output``.
     """
 
     inputs: np.ndarray
     recurrent: np.ndarray
+    groups: np.ndarray
+    group_bias: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
@@ -180,7 +193,10 @@ class GatedNetwork:
         def draw(*shape: int) -> np.ndarray:
             return rng.normal(0, 0.1, shape).astype(np.float32)
 
-        return GatedNetwork(draw(classes, 3 * hidden), draw(hidden, 3 * hidden), draw(hidden, classes), np.zeros(classes, np.float32))
+        groups = -(-classes // GROUP_CLASSES)
+        unused = np.arange(groups * GROUP_CLASSES).reshape(groups, GROUP_CLASSES) >= classes
+        bias = np.where(unused, -20, 0).astype(np.float32)
+        return GatedNetwork(draw(classes, 3 * hidden), draw(hidden, 3 * hidden), draw(hidden, groups), np.zeros(groups, np.float32), draw(groups, hidden, GROUP_CLASSES), bias)
 
     def step(self, state: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, ...]:
         n = state.shape[1]
@@ -212,15 +228,22 @@ class GatedNetwork:
                 owners.append(order[:active])
                 start += 1
                 active = int(np.searchsorted(-lengths, -start, side="left"))
-            logits = np.concatenate(states) @ self.output + self.bias
-            most = logits.max(axis=1, keepdims=True)
-            picked = logits[np.arange(len(logits)), np.concatenate(nexts)] - most[:, 0]
-            total = np.exp(logits - most).sum(axis=1)
-            sums += np.bincount(np.concatenate(owners), (picked - np.log(total)) / np.log(10), len(texts))
+            for rows, chances, wanted in self._predictions(np.concatenate(states), np.concatenate(nexts)):
+                sums += np.bincount(np.concatenate(owners)[rows], np.log10(np.maximum(chances[np.arange(len(chances)), wanted], 1e-37)), len(texts))
         return sums
 
+    def _predictions(self, states: np.ndarray, nexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(rows, chances, wanted): of all groups for every row, then of the classes in each group that is next."""
+        group, member = np.divmod(nexts, GROUP_CLASSES)
+        order = np.argsort(group.astype(np.int16), kind="stable")
+        yield np.arange(len(states)), _chances(states @ self.groups + self.group_bias), group
+        ends = np.cumsum(np.bincount(group, minlength=len(self.output)))
+        for output, bias, start, end in zip(self.output, self.bias, np.append(0, ends[:-1]), ends, strict=True):
+            rows = order[start:end]
+            yield rows, _chances(states[rows] @ output + bias), member[rows]
+
     def weights(self) -> list[np.ndarray]:
-        return [self.inputs, self.recurrent, self.output, self.bias]
+        return [self.inputs, self.recurrent, self.groups, self.group_bias, self.output, self.bias]
 
     def train(self, texts: Iterable[np.ndarray], expected: int, paces: tuple[float, float] = (1.0, 0.0), passes: int = 1, rate: float = 0.008) -> int:
         """Truncated backpropagation over every token of ``texts``; gives their number, of which ``expected`` is a guess.
@@ -253,7 +276,7 @@ class GatedNetwork:
 
     def _gradients(self, state: np.ndarray, reads: np.ndarray, nexts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Gradients of the mean loss over a window (steps by streams), and the state after it."""
-        inside = (reads != 0)[..., None].astype(self.output.dtype)  # a text's first prediction is made from an empty state
+        inside = (reads != 0)[..., None].astype(self.inputs.dtype)  # a text's first prediction is made from an empty state
         kept = []
         for read, held in zip(reads, inside, strict=True):
             before = state * held
@@ -262,19 +285,19 @@ class GatedNetwork:
             kept.append((before, state, *parts))
         before, states, update, reset, fresh, back = map(np.stack, zip(*kept, strict=True))
         n = states.shape[2]
-        flat, wanted = states.reshape(-1, n), nexts.ravel()
-        output, bias, below = np.zeros_like(self.output), np.zeros_like(self.bias), np.empty_like(flat)
-        for at in range(0, len(flat), CACHED_ROWS):
-            own = flat[at : at + CACHED_ROWS]
-            chances = own @ self.output
-            chances += self.bias
-            chances -= chances.max(axis=1, keepdims=True)
-            np.exp(chances, out=chances)
-            chances *= 1 / (chances.sum(axis=1, keepdims=True) * nexts.size)
-            chances[np.arange(len(own)), wanted[at : at + CACHED_ROWS]] -= 1 / nexts.size
-            output += own.T @ chances
-            bias += chances.sum(axis=0)
-            below[at : at + CACHED_ROWS] = chances @ self.output.T
+        flat = states.reshape(-1, n)
+        output, bias, below = [], [], None
+        for rows, chances, wanted in self._predictions(flat, nexts.ravel()):
+            chances[np.arange(len(rows)), wanted] -= 1
+            chances *= 1 / nexts.size
+            if below is None:  # all groups
+                output.append(flat.T @ chances)
+                bias.append(chances.sum(axis=0))
+                below = chances @ self.groups.T
+            else:
+                output.append(flat[rows].T @ chances)
+                bias.append(chances.sum(axis=0))
+                below[rows] += chances @ self.output[len(output) - 2].T
         # what a change of the state does to the update gate, the reset gate, the fresh state and what it takes from the old one
         to_fresh = update * (1 - fresh**2)
         slopes = np.concatenate([(fresh - before) * update * (1 - update), to_fresh * back * reset * (1 - reset), to_fresh * reset], axis=2)
@@ -291,7 +314,7 @@ class GatedNetwork:
         starts = np.flatnonzero(np.diff(read, prepend=-1))
         inputs = np.zeros_like(self.inputs)
         inputs[read[starts]] = np.add.reduceat(slopes.reshape(-1, 3 * n)[order], starts)
-        return [inputs, recurrent, output, bias], state
+        return [inputs, recurrent, output[0], bias[0], np.stack(output[1:]), np.stack(bias[1:])], state
 
 
 def _laid_out(texts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

@@ -13,18 +13,11 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.quality_rules import let
 
-#: Between two sentences.  A licence's name stays with its version, and an SPDX tag is a sentence of its own.
-BREAKS = "|".join(
-    (
-        r"(?i)(?<=[.!?])(?<!\bv\.)\s+",
-        r"(?<=[:;])(?<!(?:licen[sc]e|identifier|under):)\s+(?!\W*(?:either\W+)?(?:version|v)\W*\d)",
-        r"\s+(?=spdx-license-identifier:)",
-        r"\n(?<=spdx-license-identifier:[^\n]{0,200}\n)\s*",
-    )
-)
+#: Between two sentences.  A licence's name stays with what introduces it and with its version number.
+BREAKS = r"(?i)(?<=[.!?])(?<!\bv\.)\s++|(?<=[:;])(?<!(?:licen[sc]e|identifier|under):)\s++"
 
-#: Between two licences of one SPDX tag.
-SPDX_OPERATORS = r"\s(?:OR|AND)\s+(?<=SPDX-License-Identifier:[^\n]{0,200})"
+#: Starts a line that names licences by their identifiers, joined by OR and AND.
+TAG = "SPDX-License-Identifier:"
 
 #: Licence sentences, normalised to lower-case words with single spaces, by identifier.  The first that occurs in a sentence names it.
 SENTENCES = {
@@ -52,20 +45,29 @@ SENTENCES = {
     "cc-by-sa-4.0": r"cc by sa 4\.0|creative commons attribution sharealike 4\.0",
     "cc-by-4.0": r"cc by 4\.0|creative commons attribution 4\.0",
     "cc0-1.0": r"cc0 1\.0|dedicated to the public domain",
-    "mit": r"\bmit license|(licen[sc]e[ds]?|released|identifier) (under )?(the )?mit\b",
+    "agpl": r"gnu affero general public license",
+    "lgpl": r"gnu lesser general public license",
+    "mit": r"\bmit license|(licen[sc]ed|released|distributed|available) under (the )?mit\b|(licen[sc]e|identifier) mit\b",
     "isc": r"\bisc license|(under|identifier)( the)? isc\b",
     "bsd-3-clause": r"bsd 3 clause|3 clause bsd",
     "bsd-2-clause": r"bsd 2 clause|2 clause bsd",
     "bsd": r"\bbsd (style )?license",
     "spdx": r"spdx license identifier",
-    "licence-word": r"licen[sc]ed? under|released under|terms of the .*licen[sc]e|all rights reserved",
+    "licence-word": r"licen[sc]ed? under|(released|distributed|available) under (the |an? )?([a-z0-9.]+ ){0,4}(licen[sc]e|terms)\b|terms of the ([a-z0-9.]+ ){0,6}licen[sc]e|all rights reserved",
+}
+
+#: Sentences that only say something after a licence's name.
+VERSIONS = {
+    "version-3": r"^(either )?(version|v) ?3\b",
+    "version-2.1": r"^(either )?(version|v) ?2\.1\b",
+    "version-2": r"^(either )?(version|v) ?2\b",
 }
 
 #: Any licence sentence, in a normalised text.
 ANY_SENTENCE = "|".join(SENTENCES.values())
 
 #: Every licence sentence has one of these before it is normalised, so other texts need no closer look.
-KEYWORDS = r"(?i)licen[sc]e|permission|provided|redistribut|endorse|apache|gpl|mpl|cc0|cc[^a-z0-9]+by|commons|dedicated|released|reserved|identifier|bsd|[^a-z0-9]isc"
+KEYWORDS = r"(?i)licen[sc]e|permission|provided|redistribut|endorse|apache|gpl|mpl|cc0|cc[^a-z0-9]+by|commons|dedicated|released|distributed|available|reserved|identifier|bsd|[^a-z0-9]isc"
 
 #: Licences by the sentences that make them up, in text order; an earlier rule takes its sentences first.
 RULES = (
@@ -74,11 +76,13 @@ RULES = (
     ("BSD-3-Clause", "bsd-grant,bsd-source,bsd-binary,bsd-endorse,(as-is,)?"),
     ("BSD-2-Clause", "bsd-grant,bsd-source,bsd-binary,(as-is,)?"),
     ("Apache-2.0", "apache-2.0,(apache-2.0-link,)?(as-is,)?"),
-    ("AGPL-3.0", "agpl-3.0,"),
-    ("LGPL-3.0", "lgpl-3.0,"),
-    ("LGPL-2.1", "lgpl-2.1,"),
-    ("GPL-3.0", "gpl-3.0,(gpl,)*"),
-    ("GPL-2.0", "gpl-2.0,(gpl,)*"),
+    ("AGPL-3.0", "(agpl-3.0|agpl,version-3),(agpl,)?"),
+    ("LGPL-3.0", "(lgpl-3.0|lgpl,version-3),(lgpl,)?"),
+    ("LGPL-2.1", "(lgpl-2.1|lgpl,version-2.1),(lgpl,)?"),
+    ("GPL-3.0", "(gpl-3.0|gpl,version-3),(gpl,)?"),
+    ("GPL-2.0", "(gpl-2.0|gpl,version-2),(gpl,)?"),
+    ("AGPL", "agpl,"),
+    ("LGPL", "lgpl,"),
     ("GPL", "gpl,"),
     ("MPL-2.0", "mpl-2.0,"),
     ("CC-BY-NC-ND-4.0", "cc-by-nc-nd-4.0,"),
@@ -93,24 +97,31 @@ RULES = (
     ("BSD-3-Clause", "bsd-3-clause,"),
     ("BSD-2-Clause", "bsd-2-clause,"),
     ("BSD", "bsd,"),
-    ("unknown", "(spdx|licence-word),"),
+    ("unknown", "(?!version)[a-z][^,]*,"),
 )
 
 
 def normalised(text: Column) -> Column:
     """Lower-case words with single spaces; line breaks, comment marks and points outside numbers count as spaces."""
-    return F.trim(F.regexp_replace(F.lower(text), r"(?:[^a-z0-9.]|\.(?![0-9]))+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), r"\.(?![0-9])", " "), "[^a-z0-9.]+", " "))
 
 
 def sentences(text: Column) -> Column:
     """The sentences of a text, normalised; a tag with several licences gives one for each."""
-    return F.transform(F.split(F.regexp_replace(text, SPDX_OPERATORS, " SPDX-License-Identifier: "), BREAKS), normalised)
+
+    def parts(piece: Column) -> Column:
+        line = F.substring_index(piece, "\n", 1)
+        names = F.transform(F.split(line, r"\s(?:OR|AND)\s"), lambda name, i: F.when(i > 0, F.concat(F.lit(TAG + " "), name)).otherwise(name))
+        rest = F.split(F.substr(piece, F.length(line) + 1), BREAKS)
+        return F.when(F.lower(F.left(piece, F.lit(len(TAG)))) == TAG.lower(), F.concat(names, rest)).otherwise(F.split(piece, BREAKS))
+
+    return F.transform(F.flatten(F.transform(F.split(text, f"(?i)(?={TAG})"), parts)), normalised)
 
 
 def sentence_id(sentence: Column) -> Column:
     """The identifier of a normalised sentence, or null."""
     found = F.lit(None).cast("string")
-    for name, pattern in reversed(SENTENCES.items()):
+    for name, pattern in reversed([*SENTENCES.items(), *VERSIONS.items()]):
         found = F.when(sentence.rlike(pattern), name).otherwise(found)
     return found
 
@@ -118,7 +129,8 @@ def sentence_id(sentence: Column) -> Column:
 def licenses_of(ids: Column) -> Column:
     """The distinct licences that a sequence of sentence identifiers spells, by rule order."""
     rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("(?<=,)" + pattern).alias("pattern")) for name, pattern in RULES))
-    start = F.struct(F.concat(F.lit(","), F.array_join(ids, ","), F.lit(",")).alias("left"), F.array().cast("array<string>").alias("found"))
+    once = F.filter(ids, lambda name, i: (i == 0) | (name != F.get(ids, i - 1)))
+    start = F.struct(F.concat(F.lit(","), F.array_join(once, ","), F.lit(",")).alias("left"), F.array().cast("array<string>").alias("found"))
 
     def apply(state: Column, rule: Column) -> Column:
         # what a rule takes leaves a mark, so that sentences around it don't become neighbours

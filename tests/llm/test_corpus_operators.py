@@ -171,6 +171,8 @@ NOTICES = {
     "A BSD-style license.": ["BSD"],
     "See the GNU General Public License.": ["GPL"],
     "GNU General Public License v. 3": ["GPL-3.0"],
+    "See the GNU Lesser General Public License.": ["LGPL"],
+    "See the GNU Affero General Public License.": ["AGPL"],
     GNU_HEADER.format("", 3): ["GPL-3.0"],
     GNU_HEADER.format("", 2): ["GPL-2.0"],
     GNU_HEADER.format("Affero ", 3): ["AGPL-3.0"],
@@ -180,9 +182,20 @@ NOTICES = {
     BSD_TEXT + "* Neither the name of the author nor the names of contributors may be used to endorse or promote products.": ["BSD-3-Clause"],
     "Permission to use, copy, modify, and/or distribute this software for any purpose is hereby granted.": ["ISC"],
     "Two words: none; version 3 of a plain text.": [],
+    "The film was released under a new title": [],
+    "Tickets are released MIT students first": [],
+    "The software is provided as is.": ["unknown"],
+    "SPDX-License-Identifier: MIT OR " + "Zlib OR " * 60 + "ISC": ["MIT", "ISC", "unknown"],
 }
 
 
+@pytest.mark.parametrize("filler", ["\u5b57", " ", "*", ": ", "\n", ". ", "GNU General Public License. ", "SPDX-License-Identifier: x\n"])
+def test_licenses_of_very_long_texts(spark, filler):
+    text = "Under the MIT license. " + filler * (1_000_000 // len(filler)) + ". Licensed under CC BY 4.0."
+    found = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().licenses
+    assert {"MIT", "CC-BY-4.0"} <= set(found)
+
+
 def test_every_license_is_found_by_a_usual_notice(spark):
     found = {r.doc_id: r.licenses for r in licenses.scan(spark.createDataFrame([(t, t) for t in NOTICES], "doc_id string, text string")).collect()}
     assert found == NOTICES
@@ -263,9 +276,10 @@ def test_network_learns_from_every_document(spark, monkeypatch):
     assert changed[1:101].all()  # class 0 is the end token, after which the network starts anew
 
 
-def test_network_gradients_are_right():
+def test_network_gradients_are_right(monkeypatch):
+    monkeypatch.setattr(language_model, "GROUP_CLASSES", 2)
     network = language_model.GatedNetwork.new(5, 3)
-    for name in ("inputs", "recurrent", "output", "bias"):
+    for name in ("inputs", "recurrent", "groups", "group_bias", "output", "bias"):
         setattr(network, name, getattr(network, name).astype(float) * 5)
     reads, nexts = np.array([[0, 2], [1, 3], [4, 1]]), np.array([[1, 3], [4, 1], [2, 0]])
     start = np.full((2, 3), 0.3)
@@ -274,12 +288,14 @@ def test_network_gradients_are_right():
         state, total = start, 0.0
         for read, after in zip(reads, nexts, strict=True):
             state = network.step(state, read)[0] * (read != 0)[:, None]
-            logits = state @ network.output + network.bias
-            total += (np.log(np.exp(logits).sum(axis=1)) - logits[[0, 1], after]).sum()
+            for own, wanted in zip(state, after, strict=True):
+                group = own @ network.groups + network.group_bias
+                inside = own @ network.output[wanted // 2] + network.bias[wanted // 2]
+                total += np.log(np.exp(group).sum()) - group[wanted // 2] + np.log(np.exp(inside).sum()) - inside[wanted % 2]
         return total / nexts.size
 
     gradients, _ = network._gradients(start, reads, nexts)
-    for weights, gradient in zip((network.inputs, network.recurrent, network.output, network.bias), gradients, strict=True):
+    for weights, gradient in zip(network.weights(), gradients, strict=True):
         for at in np.ndindex(weights.shape):
             weights[at] += 1e-5
             above = loss()
