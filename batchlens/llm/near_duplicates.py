@@ -38,6 +38,8 @@ MAX_DEPTH = 6
 # Rows of one first-level node, and documents of one group, that a task handles together.
 NODE_ROWS = 200_000
 GROUP_DOCUMENTS = 4_000
+# Up to so many (document, task) rows, 16 bytes each, go to the texts; above that, the texts are shuffled to them.
+BROADCAST_MEETINGS = 4_000_000
 
 _RNG = np.random.default_rng(20_240_229)
 _BYTE_VALUES = _RNG.integers(0, 2**64, 256, dtype=np.uint64)
@@ -248,6 +250,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, size: int, percent: int)
     dealt = groups.join(sizes, "component").select("node", "component", F.when(alone, 1).otherwise(F.col("parts")).cast("long").alias("parts"))
     dealt = dealt.select("node", "component", part.alias("part"), other.alias("other"))
     dealt = dealt.select(F.col("node").alias("doc_id"), F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("meeting"))
+    dealt = saved(dealt, "meetings")
     link_schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,7 +260,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, size: int, percent: int)
             linked = first != np.arange(len(first))
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[first[linked]])], schema=link_schema)
 
-    texts = docs.join(dealt, "doc_id").select("meeting", "doc_id", "text")
+    few = dealt.count() <= BROADCAST_MEETINGS
+    texts = docs.join(F.broadcast(dealt) if few else dealt, "doc_id").select("meeting", "doc_id", "text")
     return texts.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(confirmed, "a long, b long")
 
 
