@@ -174,7 +174,10 @@ def training_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     usable = own.where(F.col("lang").isNotNull() & (F.length("text") <= TRAINING_LENGTH))
     order = F.xxhash64(F.col("id").cast("string"), F.length("text"))
-    ranked = usable.select("id", "lang", order.alias("order")).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
+    # most rows of a common language are left out before any are ranked
+    shares = usable.groupBy("lang").agg((F.lit(2.0 * LANGUAGE_ROWS + 50) / F.count("*")).alias("share"))
+    drawn = usable.select("id", "lang", order.alias("order")).join(shares, "lang").where(F.pmod("order", F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
     chosen = ranked.where(F.col("rank") <= LANGUAGE_ROWS).orderBy("rank", "lang").limit(TRAINING_ROWS).select("id", "lang").distinct()
     return usable.join(F.broadcast(chosen), ["id", "lang"], "left_semi").select("text", "lang")
 

@@ -118,7 +118,8 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 8) -
     deviation = F.aggregate(F.zip_with("embedding", sums, square), F.lit(0).cast("long"), F.try_add)
     error = whitening.identity_error(rows.select(model.whiten(F.col("embedding"))), found)
     explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
-    placed = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(model.whiten(F.col("embedding"))).alias("at", "whitened"))
+    placed = rows.select("vec_id", deviation.alias("deviation"), model.whiten(F.col("embedding")).alias("whitened"))
+    placed = placed.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     return placed.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
 
 
