@@ -95,6 +95,11 @@ def fold_errors_report(errors: DataFrame) -> DataFrame:
     return _lines(folds.unionByName(mean), line, F.asc_nulls_last("fold"))
 
 
+def communities_report(groups: DataFrame, modularity: float) -> DataFrame:
+    """``12 communities, modularity 0.1136``."""
+    return groups.agg(F.format_string("%d communities, modularity %.4f", F.count_distinct("community"), F.lit(modularity)).alias("value"))
+
+
 def chain_report(chain: DataFrame) -> DataFrame:
     """``3 steps: A > B > C > D`` for a chain of nodes, an unnamed one shown by its id; no line without a chain."""
     shown = F.coalesce("name", F.col("node_id").cast("string"))

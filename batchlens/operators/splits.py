@@ -9,7 +9,6 @@ keeps per task before the shuffle, and global positions come from
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.numbers import epoch_seconds
 from batchlens.operators.ranking import row_number_by
-from batchlens.session import shuffle_partitions
+from batchlens.sources.writers import replace_parts
 
 
 def holdout_candidates(df: DataFrame, key: str, order_by: str, start: int = 1, stop: int = 10) -> DataFrame:
@@ -120,16 +119,13 @@ def split_file_lines(ratings: DataFrame, k: int = 5, order_by: str = "rating_seq
     return number_lines(lines, order_by)
 
 
-def write_split_files(numbered: DataFrame, folder: str) -> str:
-    """Writes one folder per file (``file=u1.base`` ...) whose part files, in name order, hold its lines in order.
+def write_split_files(numbered: DataFrame, folder: str) -> None:
+    """Writes one folder per file (``u1.base`` ...) into ``folder``; its part files, in name order, hold the lines.
 
-    Each run writes a new version folder ``<folder>/v<time>-<id>`` and returns
-    it; the newest version is the current set of files.  Earlier versions are
-    left in place, so a rerun never deletes anything.
+    ``numbered`` comes from :func:`number_lines`: its partitions are in order already, and
+    every task writes its own part.  The new set is written completely before it takes the
+    place of an earlier one, which is kept under ``folder/earlier``.
     """
-    version = f"{folder.rstrip('/')}/v{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    spark = numbered.sparkSession
-    n_parts = shuffle_partitions(spark)
-    ordered = numbered.repartitionByRange(n_parts, "file", "line_no").sortWithinPartitions("file", "line_no")
-    ordered.select("file", "line").write.mode("errorifexists").partitionBy("file").text(version)
-    return version
+    staged = f"{folder.rstrip('/')}/.new-{uuid.uuid4().hex}"
+    numbered.select("file", "line").write.mode("errorifexists").partitionBy("file").text(staged)
+    replace_parts(numbered.sparkSession, staged, folder, "file")

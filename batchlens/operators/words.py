@@ -28,8 +28,12 @@ def words(lines: DataFrame, text: str = "text") -> DataFrame:
 
 def word_counts(lines: DataFrame, text: str = "text") -> DataFrame:
     """``(word, n)`` over all lines, least frequent first; the empty token is a word."""
-    counts = words(lines, text).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return order_by_measure(counts, "n", "word")
+    return order_by_measure(unordered_counts(lines, text), "n", "word")
+
+
+def unordered_counts(lines: DataFrame, text: str = "text") -> DataFrame:
+    """``(word, n)`` over all lines in no order, for jobs that go on with the counts."""
+    return words(lines, text).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_counts_by_key(lines: DataFrame, key: str = "book_id", text: str = "text") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from batchlens.operators import centrality as C
 from batchlens.operators import graph as G
 from batchlens.operators import reports as R
+from batchlens.operators.communities import communities
 from batchlens.operators.names import attach_names
 from batchlens.session import checkpoint_root
 from batchlens.sources.tables import read_table
@@ -163,6 +164,22 @@ def node_influence(spark: SparkSession, folder: str) -> DataFrame:
     return named.select("node_id", "name", "influence")
 
 
+def node_closeness(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many nodes each one reaches within ten steps, and in how many steps on average."""
+    return C.closeness(_adjacency(spark, folder))
+
+
+def node_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each node's neighbours are neighbours of each other."""
+    return C.clustering(_adjacency(spark, folder))
+
+
+def character_communities(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Groups of nodes with more links inside than chance would give.  The modularity goes to ``out``, if given."""
+    found = communities(_adjacency(spark, folder))
+    return with_report(found.groups, lambda groups: R.communities_report(groups, found.modularity), out)
+
+
 _PARSED = r"""
 toks AS (
   SELECT line_no, line, regexp_extract_all(line, '\S+') AS tok FROM hero_links),
@@ -208,6 +225,16 @@ NODE_NAME_LOOKUP_SQL = f"""WITH {_PARSED}
 SELECT line_no, node_id, name FROM good_names
 WHERE node_id = (SELECT node_id FROM good_names GROUP BY node_id ORDER BY count(*) DESC, node_id LIMIT 1)"""
 
+NODE_CLUSTERING_SQL = f"""WITH {_PARSED},
+near AS (SELECT DISTINCT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+closed AS (
+  SELECT x.a AS node_id, CAST(count(*) AS BIGINT) AS triangles
+  FROM near x JOIN near y ON x.a = y.a AND x.b < y.b JOIN near z ON z.a = x.b AND z.b = y.b GROUP BY x.a),
+degree AS (SELECT a AS node_id, CAST(count(*) AS BIGINT) AS n FROM near GROUP BY a)
+SELECT node_id, coalesce(n, 0) AS n_neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN n >= 2 THEN coalesce(triangles, 0) / (n * (n - 1) / 2) END AS clustering
+FROM (SELECT node_id FROM good UNION SELECT dst FROM edges) LEFT JOIN degree USING (node_id) LEFT JOIN closed USING (node_id)"""
+
 _SEARCH = f"""WITH RECURSIVE {_PARSED},
 walk(node_id, distance) AS (
   SELECT start, 0 FROM ends WHERE start IN (SELECT node_id FROM good)

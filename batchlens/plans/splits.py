@@ -75,10 +75,10 @@ def cross_validate_ratings(spark: SparkSession, folder: str, k: int = 5, out: st
 
 
 def export_split_files(spark: SparkSession, folder: str, out: str | None = None, k: int = 5) -> DataFrame:
-    """Writes the k fold files and both holdouts as sorted tab-separated text into a new version folder of ``out``.
+    """Writes the k fold files and both holdouts as sorted tab-separated text into ``out``.
 
-    Returns the written lines as ``(file, line_no, line)``; the newest version
-    folder under ``out`` holds the current files.
+    Returns the written lines as ``(file, line_no, line)``.  A rerun replaces the files; the
+    set before is kept under ``out/earlier``.
     """
     checkpoint_root(spark)
     numbered = X.split_file_lines(_ratings(spark, folder), k).checkpoint(eager=True)

@@ -24,7 +24,7 @@ def word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def readable_words(spark: SparkSession, folder: str) -> DataFrame:
     """Token frequencies of tokens holding at least one ASCII character."""
-    return T.readable_words(T.word_counts(_lines(spark, folder)))
+    return T.readable_words(T.unordered_counts(_lines(spark, folder)))
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

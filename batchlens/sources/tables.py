@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchlens.session import scratch_path
+
 TABLES = (
     "weather_obs",
     "ratings_log",
@@ -27,3 +29,15 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of ``folder``, stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def kept(df: DataFrame, name: str = "kept") -> DataFrame:
+    """``df`` computed once and written to the session's shared checkpoint folder.
+
+    For values that change round by round: unlike a checkpoint, what is read back has a
+    measured size and none of the conditions that Spark gathered on the way, whose number can
+    double with every round.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,6 +52,25 @@ def with_report(result: DataFrame, report: Callable[[DataFrame], DataFrame], out
     return result
 
 
+def replace_parts(spark: SparkSession, staged: str, folder: str, column: str) -> None:
+    """Moves the folders ``column=name`` of ``staged`` to ``folder/name``.
+
+    What stands there already is moved to a new folder below ``folder/earlier``; nothing is deleted.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [s.getPath() for s in files.listStatus(path(staged)) if s.isDirectory()]
+    earlier = path(path(folder, "earlier"), f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
+    for part in parts:
+        current = path(folder, part.getName().removeprefix(f"{column}="))
+        if files.exists(current):
+            files.mkdirs(earlier)
+            if not files.rename(current, path(earlier, current.getName())):
+                raise OSError(f"cannot move {current}")
+        if not files.rename(part, current):
+            raise OSError(f"cannot move {part}")
+
+
 def write_listing(listing: DataFrame, path: str, number: str, line: str = "line") -> None:
     """Writes the ``line`` column as text into the new folder ``path``, in the order of ``number``."""
     write_lines(listing.orderBy(number).select(line), path)

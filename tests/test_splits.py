@@ -22,15 +22,18 @@ def test_export_matches_duckdb_query_and_writes_fourteen_files(spark, sf0001, tm
     out = str(tmp_path / "splits")
     lines = P.export_split_files(spark, sf0001, out)
     assert_matches_sql(lines, P.EXPORT_SPLIT_FILES_SQL, sf0001)
-    (first,) = os.listdir(out)
-    folders = sorted(d for d in os.listdir(os.path.join(out, first)) if d.startswith("file="))
-    assert len(folders) == 14
-    written = spark.read.text(os.path.join(out, first, "file=u1.test")).count()
-    assert written == lines.where("file = 'u1.test'").count()
+    names = sorted(f"{name}.{side}" for name in ("u1", "u2", "u3", "u4", "u5", "ua", "ub") for side in ("base", "test"))
+
+    def written(name):
+        parts = sorted(p for p in os.listdir(os.path.join(out, name)) if p.startswith("part-"))
+        return [line for p in parts for line in open(os.path.join(out, name, p), encoding="utf-8").read().splitlines()]
+
+    ordered = {name: [r.line for r in lines.where(F.col("file") == name).orderBy("line_no").collect()] for name in names}
+    assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == names
+    assert {name: written(name) for name in names} == ordered
     P.export_split_files(spark, sf0001, out)
-    newest = max(os.listdir(out))
-    assert len(os.listdir(out)) == 2 and first in os.listdir(out)
-    assert spark.read.text(os.path.join(out, newest, "file=u1.test")).count() == written
+    assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == sorted([*names, "earlier"])
+    assert {name: written(name) for name in names} == ordered
 
 
 @pytest.fixture()

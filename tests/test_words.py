@@ -68,3 +68,7 @@ def test_approx_top_words_within_error_bound(spark, sf001):
     for word, c in exact.items():
         if c > kth + 2 * eps * total:
             assert word in got
+
+
+def test_readable_words_are_not_sorted(spark, sf001):
+    assert "rangepartitioning" not in P.readable_words(spark, sf001)._jdf.queryExecution().executedPlan().toString()
