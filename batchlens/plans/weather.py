@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.operators import reports as R
 from batchlens.operators import weather as W
+from batchlens.operators import weather_quality as Q
+from batchlens.session import scratch_path
 from batchlens.sources.tables import read_table
-from batchlens.sources.writers import with_report
+from batchlens.sources.writers import replace_parts, with_report
 
 
 def _obs(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +102,70 @@ def station_extremes_report(spark: SparkSession, folder: str, out: str | None =
     return lines
 
 
+def weather_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One clean row per station and day, written to ``out/archive``; faulty readings go to ``out/faulty``.
+
+    A rerun replaces both tables, once the new ones are complete; those before are kept under ``out/earlier``.
+    """
+    out = out or scratch_path(spark, "weather-archive")
+    found = Q.archive(_obs(spark, folder))
+    staged = f"{out.rstrip('/')}/.new-{uuid.uuid4().hex}"
+    found.days.write.parquet(f"{staged}/table=archive")
+    found.faulty.write.parquet(f"{staged}/table=faulty")
+    replace_parts(spark, staged, out, "table")
+    return spark.read.schema(found.days.schema).parquet(f"{out.rstrip('/')}/archive")
+
+
+def repaired_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every temperature reading, the faulty ones replaced by the station's latest good one up to that day."""
+    return Q.repaired_temperatures(_obs(spark, folder))
+
+
+def unusual_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperatures far outside what the station usually has in that month."""
+    return Q.unusual_readings(_obs(spark, folder))
+
+
+_MEASURED = """
+measured AS (
+  SELECT *, m.measure FROM weather_obs JOIN (VALUES ('TMIN'), ('TMAX'), ('PRCP')) m(measure) ON contains(element, m.measure))
+"""
+_F = "* CAST(0.1 AS DOUBLE) * CAST(1.8 AS DOUBLE) + CAST(32 AS DOUBLE)"
+WEATHER_ARCHIVE_SQL = f"""
+WITH {_MEASURED},
+last AS (
+  SELECT station_id, obs_date, measure, value FROM measured WHERE value IS NOT NULL AND qflag IS NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, measure ORDER BY received_at DESC, value DESC) = 1)
+SELECT station_id, obs_date, max(CASE measure WHEN 'TMIN' THEN value END) {_F} AS min_temp_f,
+       max(CASE measure WHEN 'TMAX' THEN value END) {_F} AS max_temp_f,
+       max(CASE measure WHEN 'PRCP' THEN value END) AS precipitation
+FROM last GROUP BY station_id, obs_date
+"""
+REPAIRED_TEMPERATURES_SQL = f"""
+WITH {_MEASURED},
+good AS (
+  SELECT station_id, measure, obs_date, value FROM measured WHERE value IS NOT NULL AND qflag IS NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, measure ORDER BY received_at DESC, value DESC) = 1)
+SELECT station_id, obs_date, measure, value {_F} AS temp_f, false AS repaired, obs_date AS source_date
+FROM measured WHERE measure <> 'PRCP' AND value IS NOT NULL AND qflag IS NULL
+UNION ALL
+SELECT m.station_id, m.obs_date, m.measure, g.value {_F}, true, g.obs_date
+FROM (SELECT * FROM measured WHERE measure <> 'PRCP' AND (value IS NULL OR qflag IS NOT NULL)) m
+ASOF LEFT JOIN good g ON m.station_id = g.station_id AND m.measure = g.measure AND m.obs_date >= g.obs_date
+"""
+UNUSUAL_READINGS_SQL = f"""
+WITH readings AS (
+  SELECT o.*, m.measure, month(obs_date) AS month
+  FROM (SELECT DISTINCT * FROM weather_obs WHERE value IS NOT NULL) o
+  JOIN (VALUES ('TMIN'), ('TMAX')) m(measure) ON contains(element, m.measure)),
+usual AS (
+  SELECT station_id, measure, month, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+  FROM readings GROUP BY station_id, measure, month)
+SELECT station_id, obs_date, measure, value {_F} AS temp_f, (q1 - 3 * (q3 - q1)) {_F} AS low_f,
+       (q3 + 3 * (q3 - q1)) {_F} AS high_f, qflag
+FROM readings JOIN usual USING (station_id, measure, month)
+WHERE value < q1 - 3 * (q3 - q1) OR value > q3 + 3 * (q3 - q1)
+"""
 STATION_RECORD_DAYS_SQL = """
 WITH days AS (
   SELECT station_id, 'TMAX' AS measure, obs_date, max(value) AS v FROM weather_obs

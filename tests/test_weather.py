@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchlens.operators import weather as W
+from batchlens.operators import weather_quality as Q
 from batchlens.plans import weather as P
 from tests.conftest import assert_matches_sql
 
@@ -13,6 +14,9 @@ JOBS = [
     "hottest_reading",
     "station_extremes",
     "station_year_extremes",
+    "weather_archive",
+    "repaired_temperatures",
+    "unusual_readings",
 ]
 
 
@@ -61,3 +65,27 @@ def test_extremes_ignore_repeats_and_ties_go_to_smaller_station(spark):
     df = df.select("station_id", F.to_date("d").alias("obs_date"), "element", "value")
     coldest = W.coldest_reading(df.unionByName(df)).first()
     assert (coldest.station_id, str(coldest.obs_date)) == ("A", "2020-01-01")
+
+
+def test_archive_sets_faulty_readings_aside_and_is_replaced(spark, sf0001, tmp_path):
+    out = str(tmp_path / "archive")
+    first = P.weather_archive(spark, sf0001, out).count()
+    faulty = spark.read.parquet(f"{out}/faulty")
+    obs = spark.read.parquet(f"{sf0001}/weather_obs.parquet")
+    expected = obs.where("element RLIKE 'TMIN|TMAX|PRCP' AND (value IS NULL OR qflag IS NOT NULL)")
+    assert faulty.exceptAll(expected).count() == expected.exceptAll(faulty).count() == 0
+    assert P.weather_archive(spark, sf0001, out).count() == first
+    assert spark.read.parquet(f"{out}/faulty").count() == expected.count()
+    assert sorted(p.name for p in (tmp_path / "archive").iterdir() if not p.name.startswith(".")) == ["archive", "earlier", "faulty"]
+
+
+def test_repair_carries_readings_over_years(spark):
+    # made-up readings for the test
+    rows = [("X", "2019-12-30", 10, None, 1), ("X", "2019-12-30", 20, None, 1), ("X", "2021-01-02", None, None, 1), ("X", "2018-01-01", 5, "S", 1), ("X", "2021-01-01", 30, "S", 1)]
+    obs = spark.createDataFrame([(s, d, "TMIN", v, q, r) for s, d, v, q, r in rows], "station_id string, day string, element string, value long, qflag string, received_at long")
+    found = Q.repaired_temperatures(obs.withColumn("obs_date", F.to_date("day")))
+    got = sorted((str(r.obs_date), r.temp_f and round(r.temp_f, 2), r.repaired, str(r.source_date)) for r in found.collect())
+    assert got == [
+        ("2018-01-01", None, True, "None"), ("2019-12-30", 33.8, False, "2019-12-30"), ("2019-12-30", 35.6, False, "2019-12-30"),
+        ("2021-01-01", 35.6, True, "2019-12-30"), ("2021-01-02", 35.6, True, "2019-12-30"),
+    ]
