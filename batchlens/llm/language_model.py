@@ -228,15 +228,17 @@ class GatedNetwork:
                 owners.append(order[:active])
                 start += 1
                 active = int(np.searchsorted(-lengths, -start, side="left"))
+            picked = np.ones(sum(map(len, nexts)))
             for rows, chances, wanted in self._predictions(np.concatenate(states), np.concatenate(nexts)):
-                sums += np.bincount(np.concatenate(owners)[rows], np.log10(np.maximum(chances[np.arange(len(chances)), wanted], 1e-37)), len(texts))
+                picked[rows] *= chances[np.arange(len(chances)), wanted]
+            sums += np.bincount(np.concatenate(owners), np.log10(np.maximum(picked, 1e-75)), len(texts))
         return sums
 
     def _predictions(self, states: np.ndarray, nexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(rows, chances, wanted): of all groups for every row, then of the classes in each group that is next."""
+        """(rows, chances, wanted): of all groups for all rows, then of the classes in each group that is next."""
         group, member = np.divmod(nexts, GROUP_CLASSES)
         order = np.argsort(group.astype(np.int16), kind="stable")
-        yield np.arange(len(states)), _chances(states @ self.groups + self.group_bias), group
+        yield slice(None), _chances(states @ self.groups + self.group_bias), group
         ends = np.cumsum(np.bincount(group, minlength=len(self.output)))
         for output, bias, start, end in zip(self.output, self.bias, np.append(0, ends[:-1]), ends, strict=True):
             rows = order[start:end]
@@ -288,7 +290,7 @@ class GatedNetwork:
         flat = states.reshape(-1, n)
         output, bias, below = [], [], None
         for rows, chances, wanted in self._predictions(flat, nexts.ravel()):
-            chances[np.arange(len(rows)), wanted] -= 1
+            chances[np.arange(len(chances)), wanted] -= 1
             chances *= 1 / nexts.size
             if below is None:  # all groups
                 output.append(flat.T @ chances)
