@@ -87,5 +87,20 @@ def row_number_by(
     return numbered.drop("_rn_part", "_rn_pos", "_rn_first", "_rn_offset")
 
 
+def running_total(df: DataFrame, number: str, value: str, name: str, block_rows: int = 100_000) -> DataFrame:
+    """Adds the sum of ``value`` over all rows up to this one in the order of ``number``.
+
+    ``number`` counts the rows from 1 without gaps.  They are added up in blocks of
+    ``block_rows``; only one sum per block goes through a single task.
+    """
+    blocks = df.withColumn("_block", F.floor((F.col(number) - 1) / block_rows))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = blocks.groupBy("_block").agg(F.sum(value).alias("_sum"))
+    sums = sums.select("_block", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_block").orderBy(number).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = blocks.withColumn(name, F.sum(value).over(within)).join(sums, "_block")
+    return added.withColumn(name, F.col(name) + F.col("_before")).drop("_block", "_before")
+
+
 def _few_rows(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.numbers import exact_decimal, round_half_even_ratio
 from batchlens.operators.names import attach_names
-from batchlens.operators.ranking import order_by_key, order_by_measure, top_k
+from batchlens.operators.ranking import order_by_key, order_by_measure, row_number_by, running_total, top_k
 from batchlens.operators.sketches import approx_top
 
 
@@ -87,6 +87,23 @@ def top_spenders(totals: DataFrame, k: int = 10, customer: str = "customer_id")
     return ranked.select(F.col("rank").cast("int").alias("rank"), customer, "total").orderBy("rank")
 
 
+def revenue_concentration(purchases: DataFrame, customer: str = "customer_id", amount: str = "amount") -> DataFrame:
+    """``(rank, customer_id, total, share, running_share)``: each customer's share of the revenue.
+
+    Rank 1 spent most; ties go by id.  ``running_share`` is the share of all customers up to
+    the rank.  Totals are exact, rounded to cents; customers without any amount are left
+    out.  Both shares are null if the revenue is 0.
+    """
+    sums = purchases.groupBy(customer).agg(F.bround(F.sum(exact_decimal(amount)), 2).alias("_total"))
+    spent = sums.where(F.col("_total").isNotNull()).withColumn("_down", -F.col("_total"))
+    ranked = row_number_by(spent, ["_down", customer], name="rank")
+    revenue = float(ranked.agg(F.sum("_total")).first()[0] or 0)
+    whole = F.lit(revenue or None).cast("double")
+    added = running_total(ranked, "rank", "_total", "_running")
+    total, running = F.col("_total").cast("double"), F.col("_running").cast("double")
+    return added.select("rank", customer, total.alias("total"), (total / whole).alias("share"), (running / whole).alias("running_share"))
+
+
 def approx_most_rated_items(ratings: DataFrame, k: int = 10, eps: float = 0.001, item: str = "item_id") -> DataFrame:
     """``(rank, item_id, n)``: about the k most rated items from one fixed-memory pass.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from batchlens.session import scratch_path
 from batchlens.sources.tables import read_table
 from batchlens.streaming import running as R
+from batchlens.streaming.sessions import run_sessions
 from batchlens.streaming.upsert import UpsertTable
 
 
@@ -55,3 +56,9 @@ def station_extremes_stream(spark: SparkSession, folder: str, out: str | None =
     """Running per-station extremes over arriving readings, late ones included."""
     obs = R.file_stream(spark, folder, "weather_obs.parquet")
     return _run(spark, R.running_station_extremes(obs), ("station_id",), out, "station-extremes-stream")
+
+
+def rating_sessions_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each user's rating sessions, kept right while ratings arrive in any order."""
+    ratings = R.file_stream(spark, folder, "ratings_log.parquet")
+    return run_sessions(ratings, out or scratch_path(spark, "rating-sessions-stream"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.operators import words as T
+from batchlens.operators.search import best_books, word_index
+from batchlens.plans.similarity import save_sorted
+from batchlens.session import scratch_path
 from batchlens.sources.tables import read_table
 
 
@@ -84,3 +87,44 @@ ranked AS (
   FROM scored WHERE score > 0)
 SELECT book_id, rank, word, n, score FROM ranked WHERE rank <= 10
 """
+
+
+def save_book_index(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Saves the words of all books as a search index in the new folder ``out``."""
+    return save_sorted(word_index(_lines(spark, folder)), out, "word", "book_id")
+
+
+def books_for_titles_from_index(spark: SparkSession, folder: str, index: str, k: int = 10) -> DataFrame:
+    """The k books that match each catalogue title best, by the index saved at ``index``; reads no books."""
+    return best_books(spark.read.parquet(index), read_table(spark, folder, "item_catalogue"), k)
+
+
+def books_for_titles(spark: SparkSession, folder: str, k: int = 10, out: str | None = None) -> DataFrame:
+    """Saves the search index in ``out``, then finds the k books that match each catalogue title best in it."""
+    index = out or scratch_path(spark, "book-index")
+    save_book_index(spark, folder, index)
+    return books_for_titles_from_index(spark, folder, index, k)
+
+
+BOOKS_FOR_TITLES_SQL = rf"""
+WITH counts AS (SELECT book_id, word, count(*) AS n FROM ({_TOKENS}) WHERE word <> '' GROUP BY ALL),
+books AS (
+  SELECT book_id, coalesce(sum(n), 0)::DOUBLE AS length
+  FROM (SELECT DISTINCT book_id FROM book_lines) LEFT JOIN counts USING (book_id) GROUP BY book_id),
+spread AS (SELECT word, count(*) AS b FROM counts GROUP BY word),
+asked AS (
+  SELECT DISTINCT item_id, title, word
+  FROM (SELECT item_id, title,
+               unnest(string_split_regex(upper(replace(title, 'ß', 'ss')), '[^\p{{L}}\p{{N}}_]+')) AS word
+        FROM item_catalogue)),
+scored AS (
+  SELECT item_id, title, book_id,
+         sum(ln(1 + ((SELECT count(*) FROM books) - b + 0.5) / (b + 0.5)) * 2.2 * n
+             / (n + 1.2 * (0.25 + 0.75 * length / (SELECT avg(length) FROM books)))) AS score
+  FROM asked JOIN counts USING (word) JOIN spread USING (word) JOIN books USING (book_id)
+  GROUP BY item_id, title, book_id),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY round(score, 6) DESC, book_id) AS INTEGER) AS rank
+  FROM scored)
+SELECT item_id, rank, title, book_id, score FROM ranked WHERE rank <= 10
+"""

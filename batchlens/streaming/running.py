@@ -51,6 +51,18 @@ def file_stream(
     return stream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def run_batches(running: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Gives each batch's changes and its number to ``write`` until everything available now is in."""
+    query = (
+        running.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def run_upserts(
     running: DataFrame,
     table: UpsertTable,
@@ -62,14 +74,7 @@ def run_upserts(
     def write(changes: DataFrame, batch_id: int) -> None:
         table.write_batch(per_batch(changes) if per_batch else changes, batch_id)
 
-    query = (
-        running.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_batches(running, checkpoint, write)
     return table
 
 

@@ -35,6 +35,10 @@ class UpsertTable:
             .parquet(self.path)
         )
 
+    def batch(self, spark: SparkSession, batch_id: int, schema: StructType) -> DataFrame:
+        """The rows that one micro-batch stored, once per attempt; only that batch's files are read."""
+        return spark.read.schema(StructType([*schema, *_BATCH])).parquet(self.path).where(F.col("_batch") == batch_id)
+
     def current(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """One row per key: the values of its latest batch.
 

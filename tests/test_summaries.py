@@ -1,5 +1,6 @@
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from batchlens.operators import summaries as S
 from batchlens.plans import summaries as P
@@ -109,3 +110,23 @@ def test_approximate_top_of_few_or_no_rows(spark):
     assert [(r.rank, r.item_id) for r in top.collect()] == [(1, 7)]
     assert S.approx_most_rated_items(rows.where("item_id < 0")).collect() == []
     assert S.approx_most_rated_items(rows.selectExpr("IF(item_id < 0, item_id, NULL) AS item_id")).count() <= 1
+
+
+def test_revenue_shares(spark, sf001):
+    expected = assert_matches_sql(P.revenue_concentration(spark, sf001), P.REVENUE_CONCENTRATION_SQL, sf001)
+    assert max(expected)[-1] == 1
+
+
+def test_revenue_of_nothing_has_no_shares(spark):
+    # made-up orders: a purchase and its refund, and a customer without an amount
+    orders = spark.createDataFrame([("a", 5.0), ("b", -5.0), ("c", None)], "customer_id string, amount double")
+    found = S.revenue_concentration(orders).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, "a", 5.0, None, None), (2, "b", -5.0, None, None)]
+    assert S.revenue_concentration(orders.limit(0)).count() == 0
+
+
+def test_running_total_over_many_blocks(spark):
+    from batchlens.operators.ranking import running_total
+
+    rows = spark.range(1, 101).withColumnRenamed("id", "n").withColumn("v", F.col("n") * 2)
+    assert all(r.s == r.n * (r.n + 1) for r in running_total(rows, "n", "v", "s", block_rows=7).collect())
