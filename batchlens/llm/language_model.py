@@ -158,15 +158,19 @@ class WordTable:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(0.5 * x))
+    """The logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
 def _chances(logits: np.ndarray) -> np.ndarray:
-    """The softmax of each row, in place."""
-    if len(logits):
-        logits -= logits.max(axis=1, keepdims=True)
-        np.exp(logits, out=logits)
-        logits *= 1 / logits.sum(axis=1, keepdims=True)
+    """The softmax of each row, in place; logits beyond 40 count as 40."""
+    np.clip(logits, -40, 40, out=logits)
+    np.exp(logits, out=logits)
+    logits *= 1 / (logits @ np.ones((logits.shape[1], 1), logits.dtype))
     return logits
 
 
@@ -198,13 +202,9 @@ class GatedNetwork:
         bias = np.where(unused, -20, 0).astype(np.float32)
         return GatedNetwork(draw(classes, 3 * hidden), draw(hidden, 3 * hidden), draw(hidden, groups), np.zeros(groups, np.float32), draw(groups, hidden, GROUP_CLASSES), bias)
 
-    def step(self, state: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, ...]:
-        n = state.shape[1]
+    def step(self, state: np.ndarray, read: np.ndarray) -> np.ndarray:
         own, back = self.inputs[read], state @ self.recurrent
-        gates = _sigmoid(own[:, : 2 * n] + back[:, : 2 * n])
-        update, reset = gates[:, :n], gates[:, n:]
-        fresh = np.tanh(own[:, 2 * n :] + reset * back[:, 2 * n :])
-        return state + update * (fresh - state), update, reset, fresh, back[:, 2 * n :]
+        return _advanced(state, own, back, np.empty_like(own[:, : 2 * state.shape[1]]), np.empty_like(state), np.empty_like(state))
 
     def log10_sums(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """For each text, given as classes up to its end token, the log10 probability of the classes.
@@ -221,28 +221,26 @@ class GatedNetwork:
             states, nexts, owners = [], [], []
             while active and sum(map(len, nexts)) < 32_768 and len(nexts) < 16 * WINDOW:
                 if start:
-                    state = self.step(state[:active], read[:active])[0]
+                    state = self.step(state[:active], read[:active])
                 states.append(state[:active])
                 read = flat[firsts[:active] + start]
                 nexts.append(read)
                 owners.append(order[:active])
                 start += 1
                 active = int(np.searchsorted(-lengths, -start, side="left"))
-            picked = np.ones(sum(map(len, nexts)))
-            for rows, chances, wanted in self._predictions(np.concatenate(states), np.concatenate(nexts)):
+            order_by_group, group, member = _by_group(np.concatenate(nexts))
+            picked = np.ones(len(group))
+            for rows, chances, wanted in self._predictions(np.concatenate(states)[order_by_group], group, member):
                 picked[rows] *= chances[np.arange(len(chances)), wanted]
-            sums += np.bincount(np.concatenate(owners), np.log10(np.maximum(picked, 1e-75)), len(texts))
+            sums += np.bincount(np.concatenate(owners)[order_by_group], np.log10(np.maximum(picked, 1e-75)), len(texts))
         return sums
 
-    def _predictions(self, states: np.ndarray, nexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(rows, chances, wanted): of all groups for all rows, then of the classes in each group that is next."""
-        group, member = np.divmod(nexts, GROUP_CLASSES)
-        order = np.argsort(group.astype(np.int16), kind="stable")
+    def _predictions(self, states: np.ndarray, group: np.ndarray, member: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """(rows, chances, wanted): of all groups for all rows, then of the classes in each group; rows are sorted by the next group."""
         yield slice(None), _chances(states @ self.groups + self.group_bias), group
         ends = np.cumsum(np.bincount(group, minlength=len(self.output)))
         for output, bias, start, end in zip(self.output, self.bias, np.append(0, ends[:-1]), ends, strict=True):
-            rows = order[start:end]
-            yield rows, _chances(states[rows] @ output + bias), member[rows]
+            yield slice(start, end), _chances(states[start:end] @ output + bias), member[start:end]
 
     def weights(self) -> list[np.ndarray]:
         return [self.inputs, self.recurrent, self.groups, self.group_bias, self.output, self.bias]
@@ -278,45 +276,78 @@ class GatedNetwork:
 
     def _gradients(self, state: np.ndarray, reads: np.ndarray, nexts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Gradients of the mean loss over a window (steps by streams), and the state after it."""
-        inside = (reads != 0)[..., None].astype(self.inputs.dtype)  # a text's first prediction is made from an empty state
-        kept = []
-        for read, held in zip(reads, inside, strict=True):
-            before = state * held
-            state, *parts = self.step(before, read)
-            state = state * held
-            kept.append((before, state, *parts))
-        before, states, update, reset, fresh, back = map(np.stack, zip(*kept, strict=True))
-        n = states.shape[2]
-        flat = states.reshape(-1, n)
+        steps, streams, n = *reads.shape, state.shape[1]
+        own, back = self.inputs[reads], np.empty((steps, streams, 3 * n), state.dtype)
+        gates, fresh, states = np.empty_like(own[..., : 2 * n]), np.empty((steps, streams, n), state.dtype), np.empty((steps + 1, streams, n), state.dtype)
+        states[0] = state
+        emptied = [np.flatnonzero(read == 0) for read in reads]  # a text's first prediction is made from an empty state
+        for i in range(steps):
+            np.matmul(states[i], self.recurrent, out=back[i])
+            _advanced(states[i], own[i], back[i], gates[i], fresh[i], states[i + 1])[emptied[i]] = 0
+        before, update, reset, back = states[:-1], gates[..., :n], gates[..., n:], back[..., 2 * n :]
+        order, group, member = _by_group(nexts.ravel())
+        flat = states[1:].reshape(-1, n)[order]
         output, bias, below = [], [], None
-        for rows, chances, wanted in self._predictions(flat, nexts.ravel()):
+        for rows, chances, wanted in self._predictions(flat, group, member):
             chances[np.arange(len(chances)), wanted] -= 1
             chances *= 1 / nexts.size
+            output.append(flat[rows].T @ chances)
+            bias.append(chances.sum(axis=0))
             if below is None:  # all groups
-                output.append(flat.T @ chances)
-                bias.append(chances.sum(axis=0))
                 below = chances @ self.groups.T
             else:
-                output.append(flat[rows].T @ chances)
-                bias.append(chances.sum(axis=0))
                 below[rows] += chances @ self.output[len(output) - 2].T
+        totals = np.empty_like(fresh)
+        totals.reshape(-1, n)[order] = below
         # what a change of the state does to the update gate, the reset gate, the fresh state and what it takes from the old one
-        to_fresh = update * (1 - fresh**2)
-        slopes = np.concatenate([(fresh - before) * update * (1 - update), to_fresh * back * reset * (1 - reset), to_fresh * reset], axis=2)
-        stay, below, carried = 1 - update, below.reshape(states.shape), np.zeros_like(state)
-        totals, backward = np.empty_like(states), np.ascontiguousarray(self.recurrent.T)
-        for i in range(len(reads) - 1, -1, -1):
-            total = totals[i] = (below[i] + carried) * inside[i]
+        stay, slopes = 1 - update, np.empty_like(own)
+        to_fresh = fresh * fresh
+        np.subtract(1, to_fresh, out=to_fresh)
+        to_fresh *= update
+        to_update, to_reset, to_back = slopes[..., :n], slopes[..., n : 2 * n], slopes[..., 2 * n :]
+        np.subtract(fresh, before, out=to_update)
+        to_update *= update
+        to_update *= stay
+        np.multiply(to_fresh, reset, out=to_back)
+        np.subtract(1, reset, out=to_reset)
+        to_reset *= back
+        to_reset *= to_back
+        carried, backward = np.zeros_like(state), np.ascontiguousarray(self.recurrent.T)
+        for i in range(steps - 1, -1, -1):
+            total = totals[i]
+            total += carried
+            total[emptied[i]] = 0
             slopes[i].reshape(-1, 3, n)[...] *= total[:, None]
-            carried = (total * stay[i] + slopes[i] @ backward) * inside[i]
+            np.matmul(slopes[i], backward, out=carried)
+            carried += total * stay[i]
         recurrent = before.reshape(-1, n).T @ slopes.reshape(-1, 3 * n)
-        slopes[..., 2 * n :] = totals * to_fresh
+        np.multiply(totals, to_fresh, out=to_back)
         order = np.argsort(reads.ravel().astype(np.int16), kind="stable")
         read = reads.ravel()[order]
         starts = np.flatnonzero(np.diff(read, prepend=-1))
         inputs = np.zeros_like(self.inputs)
         inputs[read[starts]] = np.add.reduceat(slopes.reshape(-1, 3 * n)[order], starts)
-        return [inputs, recurrent, output[0], bias[0], np.stack(output[1:]), np.stack(bias[1:])], state
+        return [inputs, recurrent, output[0], bias[0], np.stack(output[1:]), np.stack(bias[1:])], states[-1]
+
+
+def _advanced(state: np.ndarray, own: np.ndarray, back: np.ndarray, gates: np.ndarray, fresh: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The state after a step, in ``after``; ``own`` comes from the class read, ``back`` from the state."""
+    n = state.shape[1]
+    _sigmoid(np.add(own[:, : 2 * n], back[:, : 2 * n], out=gates))
+    np.multiply(gates[:, n:], back[:, 2 * n :], out=fresh)
+    fresh += own[:, 2 * n :]
+    np.tanh(fresh, out=fresh)
+    np.subtract(fresh, state, out=after)
+    after *= gates[:, :n]
+    after += state
+    return after
+
+
+def _by_group(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order, group, member): the order that sorts classes by group, and both parts of each class in that order."""
+    group = classes // GROUP_CLASSES
+    order = np.argsort(group.astype(np.int16), kind="stable")
+    return order, group[order], classes[order] % GROUP_CLASSES
 
 
 def _laid_out(texts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

@@ -287,7 +287,7 @@ def test_network_gradients_are_right(monkeypatch):
     def loss():
         state, total = start, 0.0
         for read, after in zip(reads, nexts, strict=True):
-            state = network.step(state, read)[0] * (read != 0)[:, None]
+            state = network.step(state, read) * (read != 0)[:, None]
             for own, wanted in zip(state, after, strict=True):
                 group = own @ network.groups + network.group_bias
                 inside = own @ network.output[wanted // 2] + network.bias[wanted // 2]
