@@ -16,9 +16,10 @@ seen next: 1 / (count of the class + its distinct words + 1).
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -133,7 +134,8 @@ class WordTable:
         self._clear()
 
     def _clear(self) -> None:
-        self._place: dict[bytes, int] = {}
+        self._place: defaultdict[bytes | None, int] = defaultdict(count(1).__next__)  # a new word takes the next position
+        self._place[None] = 0
         self.classes = np.zeros(1, np.int16)
         self.hashes = np.zeros(1, np.int64)
         self.counts = np.array([self._known.end_count])
@@ -142,9 +144,10 @@ class WordTable:
         """For each text the positions of its words in the table, then 0."""
         if len(self._place) > CACHED_WORDS:
             self._clear()
-        cut = [words(text) for text in texts]
-        new = [word for word in set().union(*cut) if word not in self._place]
-        if new:
+        met = len(self._place)
+        cut = [[*words(text), None] for text in texts]
+        found_at = [np.fromiter(map(self._place.__getitem__, one), np.int64, len(one)) for one in cut]
+        if new := [*islice(reversed(self._place), len(self._place) - met)][::-1]:
             known, hashes = self._known, np.array([_hash(word) for word in new], np.int64)
             classes, counts = known.by_ending[[_ending(word) for word in new]], np.full(len(new), -1)
             if len(known.frequent):
@@ -152,9 +155,8 @@ class WordTable:
                 found = known.frequent[at] == hashes
                 counts = np.where(found, known.counts[at], -1)
                 classes = np.where(found & (known.own[at] >= 0), known.own[at], classes)
-            self._place.update(zip(new, range(len(self.classes), len(self.classes) + len(new)), strict=True))
             self.classes, self.hashes, self.counts = np.append(self.classes, classes), np.append(self.hashes, hashes), np.append(self.counts, counts)
-        return [np.array([*map(self._place.__getitem__, one), 0]) for one in cut]
+        return found_at
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
