@@ -76,7 +76,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = warc.read_records(warc.index_archives(spark, path))
 
     def page(name: str) -> Column:
-        return F.substring_index(name, ":", -1).cast("long")
+        return F.substring_index(name, ":", -1).try_cast("long")  # null for a page without an id
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
 
