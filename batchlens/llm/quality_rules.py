@@ -27,6 +27,8 @@ MAX_REPEATED_PERCENT = 50
 # Documents on which the rules are timed, and the tasks that share them.
 SAMPLE_ROWS = 2_000
 SAMPLE_TASKS = 8
+# Times that a rule tests each of them, so that its own work outweighs the start of a job.
+SAMPLE_REPEATS = 10
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -124,12 +126,17 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str =
     sample = drawn.select("text", text_measures(F.col("text")).alias("measures")).persist()
     try:
         sample.count()
+        repeated = sample.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_REPEATS))))
+
+        def tested(rejects: Column) -> tuple[int, float]:
+            start = time.perf_counter()
+            return repeated.select(F.count_if(rejects)).first()[0], time.perf_counter() - start
+
+        idle = min(tested(text.isNull())[1] for _ in range(2))  # what a job takes that tests nothing
         worth = {}
         for rule in rules:
-            test = sample.select(F.count_if(rule.rejects(text, F.col("measures"))))
-            start = time.perf_counter()
-            rejected = test.first()[0]
-            worth[rule.name] = rejected / (time.perf_counter() - start)
+            rejected, seconds = tested(rule.rejects(text, F.col("measures")))
+            worth[rule.name] = rejected / max(seconds - idle, 0.001)
         return sorted(rules, key=lambda rule: -worth[rule.name])
     finally:
         sample.unpersist()

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from batchlens.llm import fingerprints, language_model, licenses, near_duplicates, packing, quality_classifier, quality_rules, sentencepiece_codec, url_filter, warc
+from batchlens.llm import fingerprints, language_model, licenses, near_duplicates, packing, quality_classifier, quality_rules, queries, sentencepiece_codec, url_filter, warc
 from batchlens.llm.components import connected_components
 from batchlens.session import scratch_path
 
@@ -319,3 +319,18 @@ def test_empty_tables_give_empty_results(docs, tokenizer_folder, name):
         "scores": lambda: language_model.score(none, none),
     }
     assert run[name]().count() == 0
+
+
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    # made-up pages for the test
+    pages = spark.createDataFrame([(None, "http://a/", "x"), (2, None, "y"), (3, "http://a/", "y")], "page_id long, url string, html string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted(((r.page_id, r.record_type, r.refers_to) for r in found), key=str) == [(2, "response", None), (3, "revisit", 2), (None, "response", None)]
+
+
+def test_costly_rules_that_reject_as_much_go_last(spark):
+    docs = spark.createDataFrame([("word " * 2000,)] * 40, "text string")
+    slow = quality_rules.Rule("slow", lambda text, m: F.length(F.regexp_replace(text, "(w|o|r|d)", "")) > 0)
+    fast = quality_rules.Rule("fast", lambda text, m: m["n_words"] > 0)
+    assert [rule.name for rule in quality_rules.order_rules(docs, [slow, fast])] == ["fast", "slow"]
