@@ -2,8 +2,8 @@
 
 The index holds one row per word and book with the weight (BM25) that the word gives the
 book, so a search only adds up weights and never reads the books.  Frequent words stand in
-most books; the books are dealt into shards, and each word's rows are joined shard by
-shard, so no word meets all its books in one task.
+most books, so titles and books meet far more often than there are rows of either: a task
+adds up the weights of some titles in one shard of the books and returns only the best.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import word_tokens
+from batchlens.operators.matching import match
 from batchlens.operators.words import word_counts_by_key
 
 BOOKS_PER_SHARD = 10_000
@@ -50,9 +51,11 @@ def best_books(index: DataFrame, titles: DataFrame, k: int = 10, item: str = "it
     the smaller book id; a title without a known word has no rows.
     """
     shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
-    asked = titles.select(item, F.explode(F.array_distinct(_words(title))).alias("word"))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    scores = asked.join(index, ["word", "shard"]).groupBy(item, book).agg(F.sum("weight").alias("score"))
+    asked = titles.select(F.col(item).alias("row"), F.explode(F.array_distinct(_words(title))).alias("key"),
+                          F.lit(1.0).alias("amount"), F.lit(1).cast("long").alias("n"))
+    offers = index.select(F.col("word").alias("key"), F.col(book).alias("candidate"), "weight")
+    offers = offers.join(asked.select("key").distinct(), "key", "left_semi")
+    scores = match(asked, offers, k, blocks=shards).select(F.col("row").alias(item), F.col("candidate").alias(book), "score")
     order = Window.partitionBy(item).orderBy(F.desc(F.round("score", 6)), F.asc(book))
     best = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return best.join(titles.select(item, title), item).select(item, F.col("rank").cast("int").alias("rank"), title, book, "score")
