@@ -1,5 +1,8 @@
 """Node measures against plain versions of their definitions."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
@@ -7,6 +10,7 @@ from batchlens.operators import centrality as C
 from batchlens.operators import graph as G
 from batchlens.operators.communities import communities
 from batchlens.plans import graph
+from batchlens.session import checkpoint_root
 from tests.conftest import assert_matches_sql
 
 # a lone hub, a chain, a ring with a way out, and lines with repeats, self-links and nodes that head no line
@@ -82,6 +86,24 @@ def test_closeness_of_small_graphs_is_exact(spark, name):
     assert got == {n: (len(d), pytest.approx(sum(d) / len(d)) if d else None) for n, d in distances(GRAPHS[name]).items()}
 
 
+@pytest.mark.parametrize("links_per_task", [10**9, 4000])
+def test_closeness_of_a_larger_graph_is_near_and_writes_few_sketches(spark, links_per_task):
+    rng = np.random.default_rng(5)
+    lines = [[i, *rng.integers(0, 600, 12).tolist()] for i in range(600)]
+    exact = distances(lines)
+    folder = Path(urlparse(checkpoint_root(spark)).path)
+    before = sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    found = C.closeness(adjacency(spark, lines), precision=9, links_per_task=links_per_task).collect()
+    assert len(found) == 600
+    for row in found:
+        own = exact[row.node_id]
+        assert row.n_reached == pytest.approx(len(own), rel=0.25)
+        assert row.mean_distance == pytest.approx(sum(own) / len(own), rel=0.1)
+    if links_per_task == 10**9:
+        # a sketch of every node for every step would be more
+        assert sum(f.stat().st_size for f in folder.rglob("*.parquet")) - before < 3 * 600 * 2**9
+
+
 def test_closeness_of_the_table_is_near(spark, sf0001):
     lines = [[int(t) for t in r.line.split()] for r in spark.read.parquet(f"{sf0001}/hero_links.parquet").collect()]
     exact = distances([line for line in lines if line])
