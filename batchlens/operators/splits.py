@@ -9,15 +9,20 @@ keeps per task before the shuffle, and global positions come from
 
 from __future__ import annotations
 
+import math
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.numbers import epoch_seconds
 from batchlens.operators.ranking import row_number_by
+from batchlens.session import checkpoint_root, shuffle_partitions
 from batchlens.sources.writers import replace_parts
 
+# Ratings that one task sorts and repeats for all split files.
+ROWS_PER_PART = 500_000
+
 
 def holdout_candidates(df: DataFrame, key: str, order_by: str, start: int = 1, stop: int = 10) -> DataFrame:
     """``(order_by)`` of the rows numbered ``start..stop`` (1-based, inclusive) within their ``key``."""
@@ -79,7 +84,7 @@ def kfold_split(folds: DataFrame, k: int = 5, fold_col: str = "fold") -> DataFra
     return each.select(F.col("_f").cast("int").alias("fold"), split.alias("split"), *rows)
 
 
-def rating_line(user: str = "user_id", item: str = "item_id", rating: str = "rating", at: str = "rated_at") -> F.Column:
+def rating_line(user: str = "user_id", item: str = "item_id", rating: str = "rating", at: str = "rated_at") -> Column:
     """``user TAB item TAB rating TAB unix-seconds``; a whole rating has no decimals, others one."""
     r = F.col(rating)
     shown = F.when(r == F.floor(r), F.floor(r).cast("string")).otherwise(F.format_string("%.1f", r))
@@ -87,15 +92,37 @@ def rating_line(user: str = "user_id", item: str = "item_id", rating: str = "rat
                        epoch_seconds(at).cast("string"))
 
 
-def number_lines(lines: DataFrame, tiebreak: str = "rating_seq") -> DataFrame:
+def number_lines(rows: DataFrame, k: int = 5, tiebreak: str = "rating_seq") -> DataFrame:
     """``(file, line_no, line)``: lines of each file sorted by user, item (numerically), then bytes.
 
-    Equal lines are interchangeable; the unique ``tiebreak`` only lets range
-    partitioning spread a large group of copies over several tasks.
+    ``rows`` has every rating once, with its ``line``, its ``fold`` and its side of both
+    holdouts, ``ua`` and ``ub``.  All files have the same order, so the ratings are sorted
+    before they are repeated for each file; a line's number is its place among the file's
+    lines of its partition, after those of earlier partitions.  Equal lines are
+    interchangeable; the unique ``tiebreak`` only lets range partitioning spread a large
+    group of copies over several tasks.
     """
+    checkpoint_root(rows.sparkSession)
     order = ["user_id", "item_id", "line", tiebreak]
-    numbered = row_number_by(lines, order, group_cols=["file"], name="line_no")
-    return numbered.select("file", "line_no", "line")
+    parts = max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / ROWS_PER_PART))
+    ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("fold", "ua", "ub", "line").checkpoint(eager=True)
+    placed = ordered.withColumn("_part", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id())
+
+    def file(name: Column, split: str) -> Column:
+        return F.coalesce(F.concat(name, F.when(F.col(split) == "test", F.lit(".test")).otherwise(F.lit(".base"))), F.lit(""))
+
+    in_fold = file(F.concat(F.lit("u"), F.col("fold").cast("string")), "split")
+    # the holdouts have every rating once, so they go with its first copy
+    files = F.when(F.col("fold") == 1, F.array(in_fold, file(F.lit("ua"), "ua"), file(F.lit("ub"), "ub"))).otherwise(F.array(in_fold))
+    lines = kfold_split(placed, k).select(F.explode(files).alias("file"), "line", "_part", "_place")
+    counts = lines.groupBy("_part", "file").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)  # a row per partition and file
+    earlier = (Window.unboundedPreceding, -1)
+    in_part = F.coalesce(F.sum("_n").over(Window.partitionBy("_part").orderBy("file").rowsBetween(*earlier)), F.lit(0))
+    in_file = F.coalesce(F.sum("_n").over(Window.partitionBy("file").orderBy("_part").rowsBetween(*earlier)), F.lit(0))
+    before = counts.select("_part", "file", (in_file - in_part).alias("_before"))
+    at = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = lines.sortWithinPartitions("file", "_place").withColumn("_at", at).join(F.broadcast(before), ["_part", "file"])
+    return numbered.select("file", (F.col("_at") + F.col("_before") + 1).alias("line_no"), "line")
 
 
 def split_file_lines(ratings: DataFrame, k: int = 5, order_by: str = "rating_seq") -> DataFrame:
@@ -104,19 +131,10 @@ def split_file_lines(ratings: DataFrame, k: int = 5, order_by: str = "rating_seq
     ``u1..uk .base/.test`` come from the k-fold sets (base = train); ``ua`` and
     ``ub`` from the holdouts of each user's ratings 1-10 and 11-20.
     """
-    line = rating_line()
-    side = F.when(F.col("split") == "test", F.lit("test")).otherwise(F.lit("base"))
-    folds = kfold_split(assign_folds(ratings, order_by, k), k)
-    parts = [folds.select(F.concat(F.lit("u"), F.col("fold").cast("string"), F.lit("."), side).alias("file"),
-                          "user_id", "item_id", line.alias("line"), order_by)]
+    rows = assign_folds(ratings, order_by, k)
     for name, (start, stop) in {"ua": (1, 10), "ub": (11, 20)}.items():
-        held = holdout_split(ratings, "user_id", order_by, start, stop)
-        parts.append(held.select(F.concat(F.lit(f"{name}."), side).alias("file"), "user_id", "item_id",
-                                 line.alias("line"), order_by))
-    lines = parts[0]
-    for p in parts[1:]:
-        lines = lines.unionByName(p)
-    return number_lines(lines, order_by)
+        rows = holdout_split(rows, "user_id", order_by, start, stop, split_col=name)
+    return number_lines(rows.select("fold", "ua", "ub", "user_id", "item_id", rating_line().alias("line"), order_by), k, order_by)
 
 
 def write_split_files(numbered: DataFrame, folder: str) -> None:

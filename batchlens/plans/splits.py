@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from batchlens.operators import rating_model
 from batchlens.operators import splits as X
 from batchlens.operators.reports import fold_errors_report
-from batchlens.session import checkpoint_root, scratch_path
+from batchlens.session import scratch_path
 from batchlens.sources.tables import read_table
 from batchlens.sources.writers import with_report
 
@@ -80,8 +80,7 @@ def export_split_files(spark: SparkSession, folder: str, out: str | None = None,
     Returns the written lines as ``(file, line_no, line)``.  A rerun replaces the files; the
     set before is kept under ``out/earlier``.
     """
-    checkpoint_root(spark)
-    numbered = X.split_file_lines(_ratings(spark, folder), k).checkpoint(eager=True)
+    numbered = X.split_file_lines(_ratings(spark, folder), k)
     X.write_split_files(numbered, out or scratch_path(spark, "split-files"))
     return numbered
 

@@ -96,3 +96,11 @@ def test_sides_are_written_as_separate_outputs(spark, sf0001, tmp_path):
     folds = str(tmp_path / "folds")
     P.kfold_split(spark, sf0001, out=folds)
     assert sorted(d for d in os.listdir(folds) if d.startswith("fold=")) == [f"fold={i}" for i in range(1, 6)]
+
+
+def test_ratings_are_sorted_before_they_are_repeated_for_each_file(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(X, "ROWS_PER_PART", 50)
+    lines = X.split_file_lines(spark.read.parquet(f"{sf0001}/ratings_log.parquet"))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan and "rangepartitioning" not in plan
+    assert_matches_sql(lines, P.EXPORT_SPLIT_FILES_SQL, sf0001)
