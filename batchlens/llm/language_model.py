@@ -16,13 +16,12 @@ seen next: 1 / (count of the class + its distinct words + 1).
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -52,38 +51,36 @@ ROUND_ENDS = (1, 4, 9, 16)
 # Tasks that add up weights before the driver does.
 ADDING_TASKS = 16
 
-# Distinct words a task keeps, and documents it scores side by side.
-CACHED_WORDS = 300_000
-BATCH_DOCUMENTS = 4_000
+# Documents that a task splits into words at a time, and documents it scores side by side.
+SPLIT_DOCUMENTS = 2_000
+BATCH_DOCUMENTS = 10_000
 
 
-def words(text: str | None) -> list[bytes]:
-    return (text or "").encode(errors="surrogatepass").lower().split()
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, then an empty one for its end; a null text has no words."""
+    closed = pc.binary_join_element_wise(texts.fill_null(""), "", " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(closed)))
 
 
-def _ending(word: bytes) -> int:
-    return int.from_bytes(word[-2:], "big")
-
-
-def _hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
+def _hashes_and_endings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and its last two bytes as a number."""
+    spelled = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled)) ^ np.uint64(1 << 63)
+    lengths = pc.binary_length(words).to_numpy(zero_copy_only=False)
+    letters = np.frombuffer(b"\0\0" + b"".join(spelled), np.uint8).astype(np.int64)
+    last = np.cumsum(lengths) + 1
+    return hashes.view(np.int64), np.where(lengths > 1, letters[last - 1] << 8, 0) + np.where(lengths > 0, letters[last], 0)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, ending, count) over a column of texts; words are 64-bit hashes, and tasks count before the shuffle."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(found: Counter) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(map(_hash, found), pa.int64()), pa.array(map(_ending, found), pa.int32()), pa.array(found.values(), pa.int64())], names=["word", "ending", "count"])
-
-        found: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                found.update(words(text.as_py()))
-                if len(found) > CACHED_WORDS:
-                    yield rows(found)
-                    found = Counter()
-        yield rows(found)
+            found = split_words(batch.column(0)).flatten().value_counts()
+            found = found.filter(pc.not_equal(found.field("values"), ""))
+            hashes, endings = _hashes_and_endings(found.field("values"))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(endings, pa.int32()), found.field("counts")], names=["word", "ending", "count"])
 
     return texts.mapInArrow(counted, "word long, ending int, count long").groupBy("word", "ending").agg(F.sum("count").alias("count"))
 
@@ -126,37 +123,42 @@ class Classes:
         return Classes(top["word"].to_numpy(np.int64)[order], top["count"].to_numpy(np.int64)[order], own_class[order].astype(np.int16), by_ending, np.log10(shared), documents, int(mass.sum()) + documents, int(kinds.sum()) + (documents > 0))
 
 
-class WordTable:
-    """Classes and counts of the words a task has met; position 0 is the end token."""
-
-    def __init__(self, classes: Classes) -> None:
-        self._known = classes
-        self._clear()
-
-    def _clear(self) -> None:
-        self._place: defaultdict[bytes | None, int] = defaultdict(count(1).__next__)  # a new word takes the next position
-        self._place[None] = 0
-        self.classes = np.zeros(1, np.int16)
-        self.hashes = np.zeros(1, np.int64)
-        self.counts = np.array([self._known.end_count])
-
-    def places(self, texts: Sequence[str | None]) -> list[np.ndarray]:
-        """For each text the positions of its words in the table, then 0."""
-        if len(self._place) > CACHED_WORDS:
-            self._clear()
-        met = len(self._place)
-        cut = [[*words(text), None] for text in texts]
-        found_at = [np.fromiter(map(self._place.__getitem__, one), np.int64, len(one)) for one in cut]
-        if new := [*islice(reversed(self._place), len(self._place) - met)][::-1]:
-            known, hashes = self._known, np.array([_hash(word) for word in new], np.int64)
-            classes, counts = known.by_ending[[_ending(word) for word in new]], np.full(len(new), -1)
-            if len(known.frequent):
-                at = np.minimum(np.searchsorted(known.frequent, hashes), len(known.frequent) - 1)
-                found = known.frequent[at] == hashes
-                counts = np.where(found, known.counts[at], -1)
-                classes = np.where(found & (known.own[at] >= 0), known.own[at], classes)
-            self.classes, self.hashes, self.counts = np.append(self.classes, classes), np.append(self.hashes, hashes), np.append(self.counts, counts)
-        return found_at
+@dataclass(frozen=True)
+class Tokens:
+    """The words of some texts and their end tokens, one after the other; text i begins at ``starts[i]``.
+
+    ``counts`` is -1 where the tasks don't know the count of a word.
+    """
+
+    starts: np.ndarray
+    classes: np.ndarray
+    counts: np.ndarray
+    hashes: np.ndarray
+
+    @staticmethod
+    def of(texts: pa.Array, known: Classes) -> Tokens:
+        cut = split_words(texts)
+        found = cut.flatten().dictionary_encode()
+        hashes, endings = _hashes_and_endings(found.dictionary)
+        classes, counts = known.by_ending[endings], np.full(len(hashes), -1)
+        if len(known.frequent):
+            at = np.minimum(np.searchsorted(known.frequent, hashes), len(known.frequent) - 1)
+            common = known.frequent[at] == hashes
+            counts = np.where(common, known.counts[at], -1)
+            classes = np.where(common & (known.own[at] >= 0), known.own[at], classes)
+        end = pc.equal(found.dictionary, "").to_numpy(zero_copy_only=False)
+        classes[end], counts[end] = 0, known.end_count
+        word = found.indices.to_numpy()
+        return Tokens(cut.offsets.to_numpy()[:-1], classes[word], counts[word], hashes[word])
+
+    def by_text(self) -> list[np.ndarray]:
+        """The classes of each text."""
+        return np.split(self.classes, self.starts[1:])
+
+
+def _read(texts: pa.Array, known: Classes) -> Iterator[Tokens]:
+    for start in range(0, len(texts), SPLIT_DOCUMENTS):
+        yield Tokens.of(texts.slice(start, SPLIT_DOCUMENTS), known)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -389,8 +391,7 @@ def fit_network(texts: DataFrame, classes: Classes) -> GatedNetwork:
         paces = (1 - start / SHARES, 1 - end / SHARES)
 
         def trained(batches: Iterator[pa.RecordBatch], network: GatedNetwork = network, expected: int = expected, paces: tuple[float, float] = paces) -> Iterator[pa.RecordBatch]:
-            table = WordTable(known.value)
-            texts = (table.classes[p] for batch in batches for begin in range(0, batch.num_rows, 100) for p in table.places(batch.column(0).slice(begin, 100).to_pylist()))
+            texts = (text for batch in batches for tokens in _read(batch.column(0), known.value) for text in tokens.by_text())
             tokens = network.train(texts, expected, paces, passes)
             if tokens:
                 weights = np.concatenate([w.ravel() for w in network.weights()]).astype(float) * tokens
@@ -424,20 +425,23 @@ def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, network = shared.value
-        table, row = WordTable(classes), TaskContext.get().partitionId() << 33
+        row = TaskContext.get().partitionId() << 33
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH_DOCUMENTS):
                 batch = whole.slice(start, BATCH_DOCUMENTS)
-                ids, out = [], []
-                for begin in range(0, batch.num_rows, 100):
-                    for places in table.places(batch.column(1).slice(begin, 100).to_pylist()):
-                        kinds, counts = table.classes[places], table.counts[places]
-                        common = counts >= 0
-                        ids.append(kinds)
-                        out.append((row, len(places), int(np.count_nonzero(counts > 0)), float(np.log10(counts[common] + 1).sum()), float(classes.shares[kinds].sum()), table.hashes[places[~common]]))
-                        row += 1
-                rows, tokens, known, logs, shares, rare = zip(*out, strict=True)
-                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in (rows, tokens, known, logs, network.log10_sums(ids) - np.array(shares))), pa.array(rare, pa.list_(pa.int64()))], names=["doc_id", "row", "n_tokens", "n_known", "logs", "classes", "rare"])
+                ids, sums, rare = [], [], []
+                for tokens in _read(batch.column(1), classes):
+                    common = tokens.counts >= 0
+                    lengths, unknown = (np.add.reduceat(x.astype(np.int64), tokens.starts) for x in (np.ones(len(common)), ~common))
+                    known = np.add.reduceat((tokens.counts > 0).astype(np.int64), tokens.starts)
+                    logs = np.add.reduceat(np.where(common, np.log10(np.maximum(tokens.counts, 0) + 1), 0), tokens.starts)
+                    ids += tokens.by_text()
+                    sums.append((lengths, known, logs, np.add.reduceat(classes.shares[tokens.classes], tokens.starts)))
+                    rare.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(unknown)).astype(np.int32), tokens.hashes[~common]))
+                lengths, known, logs, shares = map(np.concatenate, zip(*sums, strict=True))
+                rows = np.arange(row, row + len(ids))
+                row += len(ids)
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (rows, lengths, known, logs, network.log10_sums(ids) - shares)), pa.concat_arrays(rare)], names=["doc_id", "row", "n_tokens", "n_known", "logs", "classes", "rare"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     parts = saved(docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(scored, f"doc_id {kind}, row long, n_tokens long, n_known long, logs double, classes double, rare array<long>"), "text-scores")
