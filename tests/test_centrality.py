@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from batchlens.operators import centrality as C
 from batchlens.operators import graph as G
@@ -52,6 +53,17 @@ def test_influence_with_split_hubs_and_no_broadcast(spark):
     assert got == pytest.approx(exact_influence(lines), rel=1e-3)
 
 
+def test_influence_of_many_nodes_is_not_broadcast(spark, monkeypatch):
+    hinted = []
+    monkeypatch.setattr(C.F, "broadcast", lambda df, broadcast=C.F.broadcast: hinted.append(df) or broadcast(df))
+    # more nodes than may be broadcast: each of 60,000 lines has two nodes of its own
+    lines = spark.range(60_000).select((2 * F.col("id")).alias("node_id"), F.array(2 * F.col("id") + 1).alias("neighbors"))
+    got = C.influence(lines).groupBy(F.col("node_id") % 2).agg(F.min("influence"), F.max("influence")).collect()
+    assert not hinted
+    # a node that is linked to has 1.85 times the influence of one that is not
+    assert {row[0]: row[1:] for row in got} == {n: pytest.approx((x, x), rel=1e-3) for n, x in ((0, 1 / 171_000), (1, 1.85 / 171_000))}
+
+
 def test_no_nodes_have_no_influence(spark):
     assert C.influence(adjacency(spark, [[1]]).limit(0)).collect() == []
 
